@@ -54,27 +54,34 @@ class TopicSource:
         return cls(backend="archive", path=path, file_glob=file_glob, **kwargs)
 
 
-def read_messages(spark: SparkSession, source: TopicSource, streaming: bool = True) -> DataFrame:
-    """Message envelopes of the topic: key, value, topic, partition, offset, timestamp, timestampType."""
-    reader = spark.readStream if streaming else spark.read
+def reader_options(source: TopicSource, streaming: bool = True) -> dict[str, str]:
+    """The data source options a source turns into, for its backend."""
+    opts = {k: str(v) for k, v in dict(source.options).items()}
     if source.backend == "kafka":
-        reader = reader.format("kafka").options(**dict(source.options))
-        reader = reader.option("subscribe", source.topic)
-        reader = reader.option("startingOffsets", source.starting_offsets)
-        reader = reader.option("failOnDataLoss", "false" if source.tolerate_loss else "true")
+        opts["subscribe"] = source.topic
+        opts["startingOffsets"] = source.starting_offsets
+        opts["failOnDataLoss"] = "false" if source.tolerate_loss else "true"
         if streaming and source.max_messages_per_batch:
-            reader = reader.option("maxOffsetsPerTrigger", str(source.max_messages_per_batch))
-        return reader.load().select(*ENVELOPE_COLUMNS)
+            opts["maxOffsetsPerTrigger"] = str(source.max_messages_per_batch)
+        return opts
     if source.backend == "archive":
-        reader = reader.schema(ENVELOPE_SCHEMA).format("parquet").options(**dict(source.options))
         # Archive folders (batch_id=<n>) may appear after the stream starts; recursive
         # listing keeps the schema fixed instead of inferring them as a column.
-        reader = reader.option("recursiveFileLookup", "true")
+        opts["recursiveFileLookup"] = "true"
         if source.file_glob:
-            reader = reader.option("pathGlobFilter", source.file_glob)
+            opts["pathGlobFilter"] = source.file_glob
         if source.tolerate_loss:
-            reader = reader.option("ignoreMissingFiles", "true")
+            opts["ignoreMissingFiles"] = "true"
         if streaming and source.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", str(source.max_files_per_batch))
-        return reader.load(source.path).select(*ENVELOPE_COLUMNS)
+            opts["maxFilesPerTrigger"] = str(source.max_files_per_batch)
+        return opts
     raise ValueError(f"unknown topic backend {source.backend!r}")
+
+
+def read_messages(spark: SparkSession, source: TopicSource, streaming: bool = True) -> DataFrame:
+    """Message envelopes of the topic: key, value, topic, partition, offset, timestamp, timestampType."""
+    reader = spark.readStream if streaming else spark.read
+    opts = reader_options(source, streaming)
+    if source.backend == "kafka":
+        return reader.format("kafka").options(**opts).load().select(*ENVELOPE_COLUMNS)
+    return reader.schema(ENVELOPE_SCHEMA).format("parquet").options(**opts).load(source.path).select(*ENVELOPE_COLUMNS)

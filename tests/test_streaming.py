@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from helpers import multiset
 from keyflow.operators.orders import order_lines
 from keyflow.plans import stream_jobs, topic_jobs
-from keyflow.sinks.tables import TableGuardError, append_table, create_table
+from keyflow.sinks.tables import TableGuardError, append_table, create_table, table_detail_row
 from keyflow.sinks.topic import TopicSink, publish
 from keyflow.sources.topic import TopicSource
 from keyflow.storage import new_workspace
@@ -38,14 +38,18 @@ def test_running_ingest_counts_and_restarts(spark):
                                        query_name="ingestion_under_test")
     query = start()
     counts = [spark.table(table).count()]
+    files = []
     try:
         for round_id in range(1, 5):
             _publish_golden(spark, sink, round_id)
             query.processAllAvailable()
             counts.append(spark.table(table).count())
+            files.append(table_detail_row(spark, table))
     finally:
         query.stop()
     assert counts == [0, 4, 8, 12, 16]
+    assert all(a["numFiles"] < b["numFiles"] for a, b in zip(files, files[1:]))
+    assert len({f["location"] for f in files}) == 1 and len({f["createdAt"] for f in files}) == 1
     query = start()
     try:
         query.processAllAvailable()
