@@ -18,3 +18,38 @@ def messages_per_key(messages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"),
         F.count_distinct("partition").alias("partitions"),
     )
+
+
+def duplicate_deliveries(messages: DataFrame) -> DataFrame:
+    """Messages delivered more than once: same topic, partition, key, value and producer time.
+
+    One row per repeated message: its decoded key, first and last offset and
+    number of copies. A resent landing file is not a redelivery (its
+    messages carry new producer times), so it is not reported. Copies are
+    counted map-side; groups are single messages, so no key is hot.
+    """
+    groups = messages.groupBy("topic", "partition", "key", "value", "timestamp").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+    )
+    return groups.where(F.col("copies") > 1).select(
+        "topic", "partition", decode_utf8("key").alias("key"), "first_offset", "last_offset",
+        F.col("copies").cast("bigint").alias("copies"))
+
+
+def late_messages(messages: DataFrame, bucket_bits: int = 12) -> DataFrame:
+    """Messages whose producer time is earlier than that of an earlier offset of their partition.
+
+    late_by_micros is how far the time lies behind the latest earlier time.
+    The running maximum is split by runs of ``2**bucket_bits`` offsets, so a
+    hot partition is not ordered in one task.
+    """
+    from keyflow.operators.sequence import offset_bucket, running_max_before
+
+    slim = messages.select("topic", "partition", "offset", "key", F.unix_micros("timestamp").alias("_t"))
+    ranked = running_max_before(slim, ["topic", "partition"], "offset", "_t", offset_bucket("offset", bucket_bits),
+                                name="_before")
+    return ranked.where(F.col("_t") < F.col("_before")).select(
+        "topic", "partition", "offset", decode_utf8("key").alias("key"),
+        (F.col("_before") - F.col("_t")).cast("bigint").alias("late_by_micros"))
