@@ -42,7 +42,9 @@ def is_single_json_object(text: Column | str) -> Column:
     starts_with_brace = t.rlike(r"^[ \t\r\n]*\{")
     one_array_element = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
     one_member = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), t, F.lit("}")))) == 1
-    return F.coalesce(starts_with_brace & one_array_element & one_member, F.lit(False))
+    # CASE evaluates its branches lazily: text that cannot be an object skips both parses.
+    return F.when(F.coalesce(starts_with_brace, F.lit(False)),
+                  F.coalesce(one_array_element & one_member, F.lit(False))).otherwise(F.lit(False))
 
 
 def parse_members(text: Column | str, members: dict[str, str]) -> Column:

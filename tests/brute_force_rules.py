@@ -1,7 +1,7 @@
-"""Plain-Python statements of the parsing and keying rules, used as a brute-force reference.
+"""Plain-Python statements of the parsing and keying rules, for brute-force checks.
 
-They run row by row on the driver and only over small test inputs; the
-library itself never uses them.
+They run row by row in the test process and only over small test inputs;
+the library itself never uses them.
 """
 
 from __future__ import annotations

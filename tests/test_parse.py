@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-import reference_rules as R
+import brute_force_rules as R
 from helpers import envelopes, multiset
 from keyflow.operators.orders import explode_items, flatten_items, flatten_orders, lift_fields, order_lines, parse_payload, sql_stage
 from keyflow.operators.envelope import decode_envelope
