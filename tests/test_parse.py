@@ -3,11 +3,10 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 import brute_force_rules as R
 from helpers import envelopes, multiset
-from keyflow.operators.orders import explode_items, flatten_items, flatten_orders, lift_fields, order_lines, parse_payload, sql_stage
+from keyflow.operators.orders import explode_items, flatten_items, lift_fields, order_lines, parse_payload, sql_stage
 from keyflow.operators.envelope import decode_envelope
 from keyflow.schemas import ORDER_LINE_COLUMNS
 from keyflow.plans import topic_jobs

@@ -3,10 +3,8 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import multiset
-from keyflow.operators.orders import order_lines
 from keyflow.plans import stream_jobs, topic_jobs
 from keyflow.sinks.tables import TableGuardError, append_table, create_table, table_detail_row
 from keyflow.sinks.topic import TopicSink, publish

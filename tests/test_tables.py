@@ -9,7 +9,6 @@ from helpers import multiset
 from keyflow.plans import batch_tables
 from keyflow.schemas import ORDER_LINE_SCHEMA
 from keyflow.sinks.tables import (
-    TableGuardError,
     append_table,
     create_empty_table,
     create_table,
