@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyflow.operators.dimensions import broadcast_if_small
+
 PARTITION_KEY = ["topic", "partition"]
 
 
@@ -21,11 +23,11 @@ def resume_points(commits: DataFrame) -> DataFrame:
 def pending_messages(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Messages at or after their partition's resume point; all of a partition with no commit.
 
-    The resume table has one row per topic partition, so the join's small
-    side is bounded by the partition count; adaptive execution broadcasts it
-    after measuring it.
+    The resume table has one row per topic partition; it is broadcast after
+    its size is checked, so messages are filtered where they are read and a
+    hot partition is never gathered into one task by a shuffle join.
     """
-    resume = resume_points(commits)
+    resume = broadcast_if_small(resume_points(commits))
     joined = messages.join(resume, PARTITION_KEY, "left")
     keep = F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
     return joined.where(keep).select(*messages.columns)
@@ -39,7 +41,7 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     (or minus the smallest offset without one) and exceeds pending when the
     partition has offset gaps.
     """
-    resume = resume_points(commits)
+    resume = broadcast_if_small(resume_points(commits))
     joined = messages.select(*PARTITION_KEY, "offset").join(resume, PARTITION_KEY, "left")
     agg = joined.groupBy(*PARTITION_KEY).agg(
         F.first("next_offset", ignorenulls=True).alias("next_offset"),
