@@ -33,9 +33,19 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 
 def describe(spark: SparkSession, name: str) -> dict[str, str]:
-    """The detailed-information section of ``DESCRIBE TABLE EXTENDED`` as a dict."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-    return {r.col_name: r.data_type for r in rows if r.col_name and not r.col_name.startswith("#")}
+    """The detailed-information section of ``DESCRIBE TABLE EXTENDED`` as a dict.
+
+    Only rows after the section header are read, so a column that happens to
+    be called ``Location`` or ``Provider`` cannot shadow a table fact.
+    """
+    info: dict[str, str] = {}
+    in_detail = False
+    for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
+        if r.col_name == "# Detailed Table Information":
+            in_detail = True
+        elif in_detail and r.col_name and not r.col_name.startswith("#"):
+            info[r.col_name] = r.data_type
+    return info
 
 
 def table_format(spark: SparkSession, name: str) -> str:

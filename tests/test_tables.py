@@ -95,3 +95,11 @@ def test_preview_is_a_sub_multiset(spark):
     df = spark.range(100).withColumn("v", F.col("id") % 7)
     got = preview(df, 5).collect()
     assert len(got) == 5 and all(0 <= r.id < 100 and r.v == r.id % 7 for r in got)
+
+
+def test_detail_ignores_columns_named_like_facts(spark):
+    ws = new_workspace(spark, "t")
+    name = ws.table("odd_names")
+    create_table(spark.createDataFrame([(1, "x")], "Location bigint, Provider string"), name)
+    d = table_detail_row(spark, name)
+    assert d["format"] == "parquet" and d["location"].endswith("odd_names") and d["numFiles"] >= 1
