@@ -27,6 +27,7 @@ from keyflow.schemas import ORDER_LINE_SCHEMA
 from keyflow.sinks.tables import (
     FILE_FORMATS,
     TableGuardError,
+    append_table,
     create_empty_table,
     stream_log_entries,
     table_exists,
@@ -93,19 +94,44 @@ def start_order_ingest(spark: SparkSession, source: TopicSource, table: str, che
     return stream_to_table(lines, table, checkpoint, format, query_name, trigger)
 
 
+class MissingInputFile(RuntimeError):
+    """A landing file the stream had admitted was gone when its micro-batch read it."""
+
+
 def start_landing_ingest(spark: SparkSession, landing_root: str, table: str, checkpoint: str,
                          format: str = "parquet", glob: str | None = None,
                          max_files_per_batch: int | None = None, tolerate_missing: bool = False,
-                         query_name: str | None = None,
+                         fail_on_missing: bool = False, query_name: str | None = None,
                          trigger: Mapping[str, object] | None = None) -> StreamingQuery:
     """Ingest landing files straight into the order-line table, without a topic.
 
     Each line takes the place of a message body. The checkpoint records the
-    files read, so a restart neither repeats nor skips a file;
-    ``tolerate_missing`` skips a file that vanished between its discovery
-    and its read instead of failing.
+    files read, so a restart neither repeats nor skips a file.
+
+    A file can vanish between the listing that admits it and the read.
+    ``tolerate_missing`` skips it. Spark's file source also drops a file
+    that vanished before its batch was planned, without an error, so
+    ``fail_on_missing`` admits one file per micro-batch and fails the query
+    on a batch that read no file; that mode appends through
+    ``foreachBatch``, at least once.
     """
     create_empty_table(spark, table, ORDER_LINE_SCHEMA, format)
+    if fail_on_missing:
+        lines = read_landing_lines(spark, landing_root, streaming=True, glob=glob, max_files_per_batch=1)
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            batch.persist()
+            try:
+                if batch.limit(1).count() == 0:
+                    raise MissingInputFile(f"micro-batch {batch_id} admitted a landing file that could not be read")
+                append_table(order_lines(batch.select(batch["line"].alias("value"))), table)
+            finally:
+                batch.unpersist()
+
+        writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+        if query_name:
+            writer = writer.queryName(query_name)
+        return _apply_trigger(writer, trigger).start()
     lines = read_landing_lines(spark, landing_root, streaming=True, glob=glob,
                                max_files_per_batch=max_files_per_batch, tolerate_missing=tolerate_missing)
     rows = order_lines(lines.select(lines["line"].alias("value")))

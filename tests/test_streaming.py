@@ -109,3 +109,20 @@ def test_landing_stream_keeps_byte_order_mark_and_skips_missing_file(spark):
         fh.write((ORDER_2 + "\n").encode("utf-8"))
     run_until_caught_up(start_landing_ingest(spark, root, table, ws.checkpoint("l"), trigger={"availableNow": True}))
     assert spark.table(table).count() == 7
+
+
+def test_strict_landing_ingest_equals_default(spark):
+    ws = new_workspace(spark, "strict")
+    root = ws.path("landing").replace("file:", "")
+    os.makedirs(root + "/d")
+    for i, body in enumerate([ORDER_1, ORDER_2, "junk"]):
+        with open(f"{root}/d/{i}.jsonl", "wb") as fh:
+            fh.write((body + "\n").encode("utf-8"))
+    strict, loose = ws.table("strict"), ws.table("loose")
+    run_until_caught_up(start_landing_ingest(spark, root, strict, ws.checkpoint("s"), fail_on_missing=True,
+                                             trigger={"availableNow": True}))
+    run_until_caught_up(start_landing_ingest(spark, root, loose, ws.checkpoint("l"), trigger={"availableNow": True}))
+    assert multiset(spark.table(strict)) == multiset(spark.table(loose)) and spark.table(strict).count() == 4
+    run_until_caught_up(start_landing_ingest(spark, root, strict, ws.checkpoint("s"), fail_on_missing=True,
+                                             trigger={"availableNow": True}))
+    assert spark.table(strict).count() == 4
