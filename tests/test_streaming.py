@@ -126,3 +126,14 @@ def test_strict_landing_ingest_equals_default(spark):
     run_until_caught_up(start_landing_ingest(spark, root, strict, ws.checkpoint("s"), fail_on_missing=True,
                                              trigger={"availableNow": True}))
     assert spark.table(strict).count() == 4
+
+
+def test_topic_archive_resumes_without_repeats(spark, odd_dir):
+    from keyflow.streaming.archive import read_topic_archive, start_topic_archive
+    ws = new_workspace(spark, "archive")
+    source = TopicSource.archive(odd_dir, file_glob="order_messages.parquet")
+    for _ in range(2):
+        run_until_caught_up(start_topic_archive(spark, source, ws.path("a"), ws.checkpoint("a"),
+                                                trigger={"availableNow": True}))
+    archived = read_topic_archive(spark, ws.path("a"))
+    assert multiset(archived) == multiset(spark.read.parquet(f"{odd_dir}/order_messages.parquet"))
