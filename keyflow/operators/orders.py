@@ -78,17 +78,23 @@ def flatten_orders(messages: DataFrame, value: str = "value", keep: Iterable[str
     ``keep`` carries message columns (for example topic, partition and
     offset) in front of the twelve order-line columns; ``position`` adds each
     element's 0-based index in ``line_items``.
+
+    The header and the items array are lifted out of the parsed struct before
+    the explode, so each generated row carries seven header values rather
+    than a copy of the whole order. The explode is ``posexplode_outer``
+    followed by dropping rows without a position: same rows as ``explode``,
+    but the optimizer infers no ``size(line_items) > 0`` filter, which it
+    would push below the projection and so parse every body a second time.
     """
     keep = list(keep)
     parsed = messages.select(*keep, parse_order(value, options=options).alias("order"))
-    header = [F.col("order").getField(f).alias(f) for f in HEADER_FIELDS]
-    if position:
-        gen = F.posexplode(F.col("order.line_items")).alias(position, "item")
-    else:
-        gen = F.explode(F.col("order.line_items")).alias("item")
-    rows = parsed.select(*keep, *header, gen)
-    extra = [F.col(position).cast("int").alias(position)] if position else []
-    items = [F.col("item").getField(src).alias(dst) for src, dst in ITEM_FIELDS]
+    lifted = parsed.select(*keep, *[F.col("order").getField(f).alias(f) for f in HEADER_FIELDS],
+                           F.col("order.line_items").alias("_items"))
+    pos = position or "_pos"
+    rows = lifted.select(*keep, *HEADER_FIELDS, F.posexplode_outer("_items").alias(pos, "_item")).where(
+        F.col(pos).isNotNull())
+    extra = [F.col(pos).cast("int").alias(position)] if position else []
+    items = [F.col("_item").getField(src).alias(dst) for src, dst in ITEM_FIELDS]
     return rows.select(*keep, *extra, *HEADER_FIELDS, *items)
 
 

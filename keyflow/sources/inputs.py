@@ -12,3 +12,19 @@ def input_path(data_dir: str, name: str) -> str:
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Batch read of ``<data_dir>/<name>.parquet``; filters and projections reach the scan."""
     return spark.read.parquet(input_path(data_dir, name))
+
+
+def spread_small_input(df: DataFrame, *columns: str) -> DataFrame:
+    """Hash-spread an input whose scan yields fewer partitions than the cluster has cores.
+
+    A file written as a single row group is read by one task however large
+    the cluster, and the work per row here (JSON parsing) is heavy enough
+    that one core becomes the bottleneck. Such an input is redistributed on
+    ``columns`` first; an input that already arrives in at least as many
+    partitions as there are cores - any large one - passes through untouched
+    and never pays for the shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *columns) if columns else df.repartition(target)

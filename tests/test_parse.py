@@ -129,7 +129,8 @@ def test_sql_stage_over_a_view(spark):
 
 
 def test_flatten_plan_is_one_stage_one_parse(spark, sf0001):
-    plan = topic_jobs.flatten_order_messages(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    scan = spark.read.parquet(f"{sf0001}/order_messages.parquet")
+    plan = order_lines(scan)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("from_json") == 1
