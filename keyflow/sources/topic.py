@@ -31,6 +31,9 @@ class TopicSource:
     ``max_files_per_batch`` - archive admission control (``maxFilesPerTrigger``).
     ``tolerate_loss`` - carry on when input vanished before it was read
     (``failOnDataLoss=false`` for Kafka, ``ignoreMissingFiles`` for files).
+    ``min_partitions`` - Kafka: split offset ranges into at least this many
+    tasks (``minPartitions``), so a hot topic partition is parsed by several
+    cores without a shuffle.
     """
 
     backend: str
@@ -42,6 +45,7 @@ class TopicSource:
     max_messages_per_batch: int | None = None
     max_files_per_batch: int | None = None
     tolerate_loss: bool = False
+    min_partitions: int | None = None
 
     @classmethod
     def kafka(cls, topic: str, bootstrap_servers: str, **kwargs) -> "TopicSource":
@@ -63,6 +67,8 @@ def reader_options(source: TopicSource, streaming: bool = True) -> dict[str, str
         opts["failOnDataLoss"] = "false" if source.tolerate_loss else "true"
         if streaming and source.max_messages_per_batch:
             opts["maxOffsetsPerTrigger"] = str(source.max_messages_per_batch)
+        if source.min_partitions:
+            opts["minPartitions"] = str(source.min_partitions)
         return opts
     if source.backend == "archive":
         # Archive folders (batch_id=<n>) may appear after the stream starts; recursive

@@ -36,6 +36,7 @@ def test_kafka_options_pass_through():
         "maxOffsetsPerTrigger": "50",
     }
     assert "maxOffsetsPerTrigger" not in reader_options(source, streaming=False)
+    assert reader_options(TopicSource.kafka("orders", "b:9092", min_partitions=64))["minPartitions"] == "64"
     sink = TopicSink.kafka("broker-a:9092")
     assert sink.options == {"kafka.bootstrap.servers": "broker-a:9092"} and sink.topic == "orders"
 
