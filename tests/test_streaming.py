@@ -137,3 +137,25 @@ def test_topic_archive_resumes_without_repeats(spark, odd_dir):
                                                 trigger={"availableNow": True}))
     archived = read_topic_archive(spark, ws.path("a"))
     assert multiset(archived) == multiset(spark.read.parquet(f"{odd_dir}/order_messages.parquet"))
+
+
+def test_splittable_publisher_equals_whole_file_publisher(spark, sf0001):
+    from keyflow.sinks.topic import read_archive
+    from keyflow.streaming.publish import start_landing_publisher
+    ws = new_workspace(spark, "splitpub")
+    root = ws.path("landing").replace("file:", "")
+    os.makedirs(root + "/d")
+    lines = spark.read.parquet(f"{sf0001}/landing_lines.parquet").orderBy("file_path", "line_no").collect()
+    by_file = {}
+    for r in lines:
+        by_file.setdefault(r.file_path, []).append(r.line)
+    for i, (path, body) in enumerate(sorted(by_file.items())):
+        with open(f"{root}/d/{i}.jsonl", "wb") as fh:
+            fh.write("".join(l + "\n" for l in body).encode("utf-8"))
+    outputs = []
+    for splittable in (False, True):
+        sink = TopicSink.archive(ws.path(f"topic-{splittable}"))
+        run_until_caught_up(start_landing_publisher(spark, root, sink, ws.checkpoint(f"p-{splittable}"),
+                                                    splittable=splittable, trigger={"availableNow": True}))
+        outputs.append(multiset(read_archive(spark, sink.path).select("key", "value", "partition", "offset")))
+    assert outputs[0] == outputs[1] and sum(outputs[0].values()) > 0
