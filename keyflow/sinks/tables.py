@@ -179,7 +179,14 @@ def table_detail_row(spark: SparkSession, name: str) -> dict:
 
 
 def table_detail(spark: SparkSession, name: str) -> DataFrame:
-    """One-row DataFrame of :func:`table_detail_row`."""
+    """One-row DataFrame of a table's storage facts.
+
+    A Delta table answers ``DESCRIBE DETAIL`` from its transaction log;
+    other formats are described by :func:`table_detail_row`.
+    """
+    if table_format(spark, name) == "delta":
+        detail = spark.sql(f"DESCRIBE DETAIL {name}")
+        return detail.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in DETAIL_SCHEMA.fields])
     return detail_frame(spark, [table_detail_row(spark, name)])
 
 
