@@ -65,6 +65,17 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The UTF-8 text of a small file, read on the driver."""
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        jvm = spark.sparkContext._jvm
+        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs(spark, path)
     fs.mkdirs(jpath)
