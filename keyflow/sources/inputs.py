@@ -15,16 +15,16 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread_small_input(df: DataFrame, *columns: str) -> DataFrame:
-    """Hash-spread an input whose scan yields fewer partitions than the cluster has cores.
+    """Hash-spread an input whose scan would leave most of the cluster idle.
 
     A file written as a single row group is read by one task however large
     the cluster, and the work per row here (JSON parsing) is heavy enough
-    that one core becomes the bottleneck. Such an input is redistributed on
-    ``columns`` first; an input that already arrives in at least as many
-    partitions as there are cores - any large one - passes through untouched
-    and never pays for the shuffle.
+    that one core becomes the bottleneck. When the scan yields fewer
+    partitions than half the cores, the input is redistributed on
+    ``columns`` first. Any input arriving in more partitions than that -
+    every large one - passes through untouched and never pays for a shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if 2 * df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(target, *columns) if columns else df.repartition(target)
+    return df.repartition(cores, *columns) if columns else df.repartition(cores)
