@@ -7,8 +7,45 @@ line items into one row per item and appends the rows to a checkpointed
 table. Batch create/append, previews, counts, table statistics, payload
 classification, quarantine, delivery reconciliation and offset bookkeeping
 sit alongside. Everything is expressed with DataFrame / Spark SQL operators.
+
+The names below are the everyday entry points; the sub-packages hold the rest.
 """
 
 from keyflow import schemas
+from keyflow.operators.classify import classify_payloads, quarantined, reconcile
+from keyflow.operators.envelope import decode_envelope
+from keyflow.operators.orders import flatten_orders, order_lines, parse_payload
+from keyflow.operators.publish import delivery_report, keyed_messages, refused_lines
+from keyflow.sinks.tables import append_table, create_table, preview, row_count, table_detail
+from keyflow.sinks.topic import TopicSink, publish
+from keyflow.sources.landing import file_inventory, read_landing_lines
+from keyflow.sources.topic import TopicSource, read_messages
+from keyflow.streaming.ingest import start_landing_ingest, start_order_ingest, stream_to_table
 
-__all__ = ["schemas"]
+__all__ = [
+    "schemas",
+    "classify_payloads",
+    "quarantined",
+    "reconcile",
+    "decode_envelope",
+    "flatten_orders",
+    "order_lines",
+    "parse_payload",
+    "delivery_report",
+    "keyed_messages",
+    "refused_lines",
+    "append_table",
+    "create_table",
+    "preview",
+    "row_count",
+    "table_detail",
+    "TopicSink",
+    "publish",
+    "file_inventory",
+    "read_landing_lines",
+    "TopicSource",
+    "read_messages",
+    "start_landing_ingest",
+    "start_order_ingest",
+    "stream_to_table",
+]
