@@ -45,3 +45,29 @@ def test_landing_round_trip_brute_force(spark, odd_dir):
     lines = spark.read.parquet(f"{odd_dir}/landing_lines.parquet").collect()
     expected = Counter(row for l in lines if R.publish_key(l.line)[0] is not None for row in R.order_lines(l.line))
     assert multiset(landing_jobs.landing_round_trip(spark, odd_dir)) == expected
+
+
+def test_headers_mismatch_and_quarantine_brute_force(spark, odd_dir):
+    expected_headers, expected_mismatch, expected_held = {}, {}, {}
+    for m in spark.read.parquet(f"{odd_dir}/order_messages.parquet").collect():
+        pos = (m.topic, m.partition, m.offset)
+        text = bytes(m.value).decode("utf-8", "replace") if m.value is not None else None
+        obj = R.first_object(text)
+        items = obj.get("line_items") if obj else None
+        head = tuple(conv(obj.get(k)) for k, conv in R.HEADER) if obj else (None,) * 7
+        expected_headers[pos] = head + (len(items) if isinstance(items, list) else None,)
+        outcome = R.outcome(bytes(m.value) if m.value is not None else None)[0]
+        key = bytes(m.key).decode("utf-8", "replace") if m.key is not None else None
+        if key is not None and outcome in ("no_items", "items") and (head[1] is None or key != str(head[1])):
+            expected_mismatch[pos] = (key, head[1])
+        if outcome in ("empty", "unparsed"):
+            expected_held[pos] = (key, text, outcome)
+    headers = {(r.topic, r.partition, r.offset): tuple(r)[3:]
+               for r in topic_jobs.parse_order_headers(spark, odd_dir).collect()}
+    mismatch = {(r.topic, r.partition, r.offset): (r.key, r.customer_id)
+                for r in topic_jobs.key_payload_mismatch(spark, odd_dir).collect()}
+    held = {(r.topic, r.partition, r.offset): (r.key, r.value, r.reason)
+            for r in stream_jobs.quarantine_unparsed_messages(spark, odd_dir).collect()}
+    assert headers == expected_headers
+    assert mismatch == expected_mismatch and mismatch
+    assert held == expected_held and held
