@@ -81,12 +81,6 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(jpath)
 
 
-def delete_path(spark: SparkSession, path: str) -> bool:
-    """Remove a file or folder this process created."""
-    fs, jpath = _fs(spark, path)
-    return bool(fs.delete(jpath, True))
-
-
 @dataclass(frozen=True)
 class Workspace:
     """A fresh folder and catalog schema for one run of a job.
