@@ -34,7 +34,7 @@ from keyflow.sinks.tables import (
     table_format,
     table_location,
 )
-from keyflow.sources.landing import read_landing_lines
+from keyflow.sources.landing import number_text_lines, qualified_path, read_landing_lines, text_lines
 from keyflow.sources.topic import TopicSource, read_messages
 from keyflow.storage import list_names
 
@@ -102,7 +102,7 @@ def start_landing_ingest(spark: SparkSession, landing_root: str, table: str, che
                          format: str = "parquet", glob: str | None = None,
                          max_files_per_batch: int | None = None, tolerate_missing: bool = False,
                          fail_on_missing: bool = False, query_name: str | None = None,
-                         trigger: Mapping[str, object] | None = None) -> StreamingQuery:
+                         trigger: Mapping[str, object] | None = None, splittable: bool = False) -> StreamingQuery:
     """Ingest landing files straight into the order-line table, without a topic.
 
     Each line takes the place of a message body. The checkpoint records the
@@ -112,19 +112,29 @@ def start_landing_ingest(spark: SparkSession, landing_root: str, table: str, che
     ``tolerate_missing`` skips it. Spark's file source also drops a file
     that vanished before its batch was planned, without an error, so
     ``fail_on_missing`` admits one file per micro-batch and fails the query
-    on a batch that read no file; that mode appends through
+    on a batch that read no file. ``splittable`` reads files in byte ranges
+    and restores a dropped byte-order mark per micro-batch (see
+    :mod:`keyflow.sources.landing`). Both modes append through
     ``foreachBatch``, at least once.
     """
     create_empty_table(spark, table, ORDER_LINE_SCHEMA, format)
-    if fail_on_missing:
-        lines = read_landing_lines(spark, landing_root, streaming=True, glob=glob, max_files_per_batch=1)
+    if fail_on_missing or splittable:
+        one_per_batch = 1 if fail_on_missing else max_files_per_batch
+        if splittable:
+            qroot = qualified_path(spark, landing_root)
+            lines = text_lines(spark, landing_root, streaming=True, glob=glob, max_files_per_batch=one_per_batch,
+                               tolerate_missing=tolerate_missing)
+        else:
+            lines = read_landing_lines(spark, landing_root, streaming=True, glob=glob,
+                                       max_files_per_batch=one_per_batch, tolerate_missing=tolerate_missing)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             batch.persist()
             try:
-                if batch.limit(1).count() == 0:
+                if fail_on_missing and batch.limit(1).count() == 0:
                     raise MissingInputFile(f"micro-batch {batch_id} admitted a landing file that could not be read")
-                append_table(order_lines(batch.select(batch["line"].alias("value"))), table)
+                numbered = number_text_lines(batch, qroot) if splittable else batch
+                append_table(order_lines(numbered.select(numbered["line"].alias("value"))), table)
             finally:
                 batch.unpersist()
 

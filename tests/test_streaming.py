@@ -126,6 +126,12 @@ def test_strict_landing_ingest_equals_default(spark):
     run_until_caught_up(start_landing_ingest(spark, root, strict, ws.checkpoint("s"), fail_on_missing=True,
                                              trigger={"availableNow": True}))
     assert spark.table(strict).count() == 4
+    split = ws.table("split")
+    with open(f"{root}/d/bom.jsonl", "wb") as fh:
+        fh.write(("\ufeff" + ORDER_1 + "\n" + ORDER_1 + "\n").encode("utf-8"))
+    run_until_caught_up(start_landing_ingest(spark, root, split, ws.checkpoint("x"), splittable=True,
+                                             trigger={"availableNow": True}))
+    assert spark.table(split).count() == 5
 
 
 def test_topic_archive_resumes_without_repeats(spark, odd_dir):
@@ -180,3 +186,22 @@ def test_archive_offsets_continue_across_publishes(spark):
     assert os.path.exists(ends_file)
     os.remove(ends_file)
     assert partition_ends(spark, sink.path, 2) == ends
+
+
+def test_per_file_ingest_same_with_either_reader(spark):
+    from keyflow.streaming.batches import read_batches, read_file_log, start_per_file_ingest
+    ws = new_workspace(spark, "perfile")
+    root = ws.path("landing").replace("file:", "")
+    os.makedirs(root + "/d")
+    for i, body in enumerate(["﻿" + ORDER_2 + "\n" + ORDER_1, ORDER_2 + "\n", "junk\n"]):
+        with open(f"{root}/d/{i}.jsonl", "wb") as fh:
+            fh.write(body.encode("utf-8"))
+    results = []
+    for splittable in (False, True):
+        out = ws.path(f"out-{splittable}")
+        run_until_caught_up(start_per_file_ingest(spark, root, out, ws.checkpoint(f"c-{splittable}"),
+                                                  splittable=splittable, trigger={"availableNow": True}))
+        log = sorted((r.file_path, r.rows) for r in read_file_log(spark, out).collect())
+        results.append((log, multiset(read_batches(spark, f"{out}/order_lines"))))
+    assert results[0] == results[1]
+    assert [rows for _, rows in results[0][0]] == [1, 3, 0]
