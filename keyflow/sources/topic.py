@@ -71,6 +71,9 @@ def reader_options(source: TopicSource, streaming: bool = True) -> dict[str, str
             opts["minPartitions"] = str(source.min_partitions)
         return opts
     if source.backend == "archive":
+        if source.starting_offsets != "earliest":
+            raise ValueError("an archive stream always starts from its earliest file; "
+                             "a checkpoint is what makes a restart resume")
         # Archive folders (batch_id=<n>) may appear after the stream starts; recursive
         # listing keeps the schema fixed instead of inferring them as a column.
         opts["recursiveFileLookup"] = "true"

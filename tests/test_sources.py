@@ -41,6 +41,11 @@ def test_kafka_options_pass_through():
     assert sink.options == {"kafka.bootstrap.servers": "broker-a:9092"} and sink.topic == "orders"
 
 
+def test_archive_starts_from_the_earliest_file():
+    with pytest.raises(ValueError):
+        reader_options(TopicSource.archive("/archive", starting_offsets="latest"))
+
+
 def test_archive_options():
     source = TopicSource.archive("/archive", file_glob="*.parquet", max_files_per_batch=1, tolerate_loss=True)
     assert reader_options(source) == {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet",
