@@ -66,3 +66,15 @@ def test_second_restart_adds_nothing(spark, odd_dir):
     first = spark.table(lines).count()
     stream_jobs.resume_and_append(spark, messages, progress, lines)
     assert spark.table(lines).count() == first
+
+
+def test_resumed_batch_ids_follow_the_log(spark):
+    from keyflow.schemas import ORDER_LINE_SCHEMA
+    from keyflow.sinks.tables import create_empty_table, create_table
+    from keyflow.storage import new_workspace
+    ws = new_workspace(spark, "batchids")
+    progress, lines = ws.table("progress"), ws.table("lines")
+    create_table(_commits(spark).where("batch_id = 0"), progress)
+    create_empty_table(spark, lines, ORDER_LINE_SCHEMA)
+    assert stream_jobs.resume_and_append(spark, _messages(spark), progress, lines) == 1
+    assert stream_jobs.resume_and_append(spark, _messages(spark), progress, lines) == 2
