@@ -91,8 +91,9 @@ def append_table(df: DataFrame, name: str) -> None:
     written is refused, since its readers would never see the appended files.
     """
     spark = df.sparkSession
-    fmt = table_format(spark, name)
-    if fmt in FILE_FORMATS and stream_log_entries(spark, table_location(spark, name)):
+    info = describe(spark, name)
+    fmt = info.get("Provider", "").lower()
+    if fmt in FILE_FORMATS and stream_log_entries(spark, info["Location"]):
         raise TableGuardError(
             f"{name} is written by a stream; a batch append to it would be invisible to readers")
     df.write.format(fmt).mode("append").saveAsTable(name)

@@ -29,10 +29,9 @@ from keyflow.sinks.tables import (
     TableGuardError,
     append_table,
     create_empty_table,
+    describe,
     stream_log_entries,
     table_exists,
-    table_format,
-    table_location,
 )
 from keyflow.sources.landing import number_text_lines, qualified_path, read_landing_lines, text_lines
 from keyflow.sources.topic import TopicSource, read_messages
@@ -46,10 +45,12 @@ def checkpoint_has_progress(spark: SparkSession, checkpoint: str) -> bool:
 
 def check_stream_target(spark: SparkSession, name: str, checkpoint: str) -> None:
     """Raise :class:`TableGuardError` when streaming into ``name`` would hide committed rows."""
-    if not table_exists(spark, name) or table_format(spark, name) not in FILE_FORMATS:
+    if not table_exists(spark, name):
         return
-    location = table_location(spark, name)
-    streamed = bool(stream_log_entries(spark, location))
+    info = describe(spark, name)
+    if info.get("Provider", "").lower() not in FILE_FORMATS:
+        return
+    streamed = bool(stream_log_entries(spark, info["Location"]))
     if not streamed and spark.table(name).limit(1).count() > 0:
         raise TableGuardError(f"{name} holds batch-written rows; a stream would hide them")
     if streamed and not checkpoint_has_progress(spark, checkpoint):
