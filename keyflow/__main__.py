@@ -32,7 +32,7 @@ JOBS = {
     "decode_envelopes": topic_jobs.decode_envelopes,
     "parse_order_headers": topic_jobs.parse_order_headers,
     "explode_order_items": topic_jobs.explode_order_items,
-    "ingest_with_lineage": topic_jobs.ingest_with_lineage,
+    "order_lines_with_lineage": topic_jobs.ingest_with_lineage,
     "classify_message_payloads": topic_jobs.classify_message_payloads,
     "key_payload_mismatch": topic_jobs.key_payload_mismatch,
     "ingest_reconciliation": topic_jobs.ingest_reconciliation,

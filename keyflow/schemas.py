@@ -72,3 +72,10 @@ ORDER_LINE_SCHEMA = T.StructType(
     ]
 )
 ORDER_LINE_COLUMNS = tuple(f.name for f in ORDER_LINE_SCHEMA.fields)
+
+# Order lines with the position of the message and element they came from.
+LINEAGE_LINE_SCHEMA = T.StructType(
+    [f for f in ENVELOPE_SCHEMA.fields if f.name in POSITION_COLUMNS]
+    + [T.StructField("item_pos", T.IntegerType(), True)]
+    + list(ORDER_LINE_SCHEMA.fields)
+)

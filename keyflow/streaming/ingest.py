@@ -22,8 +22,8 @@ from typing import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from keyflow.operators.orders import order_lines
-from keyflow.schemas import ORDER_LINE_SCHEMA
+from keyflow.operators.orders import flatten_orders, order_lines
+from keyflow.schemas import LINEAGE_LINE_SCHEMA, ORDER_LINE_SCHEMA, POSITION_COLUMNS
 from keyflow.sinks.tables import (
     FILE_FORMATS,
     TableGuardError,
@@ -84,14 +84,24 @@ def stream_to_table(df: DataFrame, name: str, checkpoint: str, format: str = "pa
 def start_order_ingest(spark: SparkSession, source: TopicSource, table: str, checkpoint: str,
                        format: str = "parquet", query_name: str | None = None,
                        trigger: Mapping[str, object] | None = None,
-                       parse_options: Mapping[str, str] | None = None) -> StreamingQuery:
+                       parse_options: Mapping[str, str] | None = None,
+                       lineage: bool = False) -> StreamingQuery:
     """Ingest the orders topic into the order-line table.
 
     The table is created empty, with its twelve columns, before the first
-    message arrives. Key, topic, partition and offset do not reach it.
+    message arrives. Key, topic, partition and offset do not reach it -
+    unless ``lineage`` is set, which adds topic, partition, offset and the
+    element's 0-based item_pos in front, so every row can be traced to its
+    message.
     """
-    create_empty_table(spark, table, ORDER_LINE_SCHEMA, format)
-    lines = order_lines(read_messages(spark, source, streaming=True), options=parse_options)
+    messages = read_messages(spark, source, streaming=True)
+    if lineage:
+        create_empty_table(spark, table, LINEAGE_LINE_SCHEMA, format)
+        lines = flatten_orders(messages, keep=POSITION_COLUMNS, position="item_pos", options=parse_options)
+        lines = lines.select(*[f.name for f in LINEAGE_LINE_SCHEMA.fields])
+    else:
+        create_empty_table(spark, table, ORDER_LINE_SCHEMA, format)
+        lines = order_lines(messages, options=parse_options)
     return stream_to_table(lines, table, checkpoint, format, query_name, trigger)
 
 

@@ -106,7 +106,9 @@ def test_flatten_matches_brute_force_on_odd_tables(spark, odd_dir):
 
 
 def test_lineage_drops_to_flatten(spark, odd_dir):
-    lineage = topic_jobs.ingest_with_lineage(spark, odd_dir)
+    from keyflow.plans import stream_jobs
+    lineage = stream_jobs.ingest_with_lineage(spark, odd_dir)
+    assert multiset(lineage) == multiset(topic_jobs.ingest_with_lineage(spark, odd_dir))
     assert multiset(lineage.select(*ORDER_LINE_COLUMNS)) == multiset(topic_jobs.flatten_order_messages(spark, odd_dir))
     assert lineage.select("topic", "partition", "offset", "item_pos").distinct().count() == lineage.count()
 
