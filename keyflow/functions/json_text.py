@@ -72,5 +72,10 @@ def member_kind(variant_member: Column) -> Column:
 
 
 def member_text(variant_member: Column) -> Column:
-    """A string member's content or a number member's decimal text."""
+    """A string member's content or a number member's decimal text.
+
+    Integers and strings come back exactly as written. A fractional number
+    is rendered from its parsed value, so trailing zeros and exponent forms
+    of the original text are not kept (``-0.50`` gives ``-0.5``).
+    """
     return F.variant_get(variant_member, "$", "string")
