@@ -99,6 +99,8 @@ def parser() -> argparse.ArgumentParser:
     ing.add_argument("--checkpoint", required=True)
     ing.add_argument("--format", default="parquet")
     ing.add_argument("--query-name")
+    ing.add_argument("--lineage", action="store_true",
+                     help="keep topic, partition, offset and item position in the table")
     ing.add_argument("--available-now", action="store_true", help="process what is there, then stop")
     ing.add_argument("--interval", help="processing-time trigger, e.g. '30 seconds'")
 
@@ -132,7 +134,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"keyflow-{args.command}").getOrCreate()
     if args.command == "ingest":
         query = start_order_ingest(spark, _source(args), args.table, args.checkpoint, args.format,
-                                   args.query_name, _trigger(args))
+                                   args.query_name, _trigger(args), lineage=args.lineage)
         query.awaitTermination()
     elif args.command == "publish":
         if args.kafka:
