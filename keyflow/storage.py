@@ -76,6 +76,12 @@ def read_small_file(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder the calling job wrote itself in this run (never a caller's path)."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs(spark, path)
     fs.mkdirs(jpath)
