@@ -205,3 +205,15 @@ def test_per_file_ingest_same_with_either_reader(spark):
         results.append((log, multiset(read_batches(spark, f"{out}/order_lines"))))
     assert results[0] == results[1]
     assert [rows for _, rows in results[0][0]] == [1, 3, 0]
+
+
+def test_batch_above_cap_fails(spark, sf0001):
+    ws = new_workspace(spark, "overcap")
+    archive = ws.path("archive")
+    spark.read.parquet(f"{sf0001}/order_messages.parquet").coalesce(1).write.option(
+        "maxRecordsPerFile", 60).parquet(archive)
+    out = ws.path("out")
+    with pytest.raises(Exception, match="above the cap"):
+        run_until_caught_up(start_capped_ingest(spark, TopicSource.archive(archive), out, ws.checkpoint("c"),
+                                                cap=50, trigger={"availableNow": True}))
+    assert not os.path.exists(out.replace("file:", "") + "/batch_log")
