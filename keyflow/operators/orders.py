@@ -72,12 +72,14 @@ def flatten_items(df: DataFrame, column: str = "lines",
 
 def flatten_orders(messages: DataFrame, value: str = "value", keep: Iterable[str] = (),
                    position: str | None = None,
-                   options: Mapping[str, str] | None = None) -> DataFrame:
+                   options: Mapping[str, str] | None = None, parsed: str | None = None) -> DataFrame:
     """Order messages to order lines: parse, lift the header, explode the items, flatten.
 
     ``keep`` carries message columns (for example topic, partition and
     offset) in front of the twelve order-line columns; ``position`` adds each
-    element's 0-based index in ``line_items``.
+    element's 0-based index in ``line_items``; ``parsed`` names a column
+    holding the already parsed order, so a caller that also classifies the
+    bodies parses each one once.
 
     The header and the items array are lifted out of the parsed struct before
     the explode, so each generated row carries seven header values rather
@@ -87,9 +89,13 @@ def flatten_orders(messages: DataFrame, value: str = "value", keep: Iterable[str
     would push below the projection and so parse every body a second time.
     """
     keep = list(keep)
-    parsed = messages.select(*keep, parse_order(value, options=options).alias("order"))
-    lifted = parsed.select(*keep, *[F.col("order").getField(f).alias(f) for f in HEADER_FIELDS],
-                           F.col("order.line_items").alias("_items"))
+    if parsed is None:
+        with_order = messages.select(*keep, parse_order(value, options=options).alias("order"))
+    else:
+        # The body was parsed already (a struct column of the order schema); reuse it.
+        with_order = messages.select(*keep, F.col(parsed).alias("order"))
+    lifted = with_order.select(*keep, *[F.col("order").getField(f).alias(f) for f in HEADER_FIELDS],
+                               F.col("order.line_items").alias("_items"))
     pos = position or "_pos"
     rows = lifted.select(*keep, *HEADER_FIELDS, F.posexplode_outer("_items").alias(pos, "_item")).where(
         F.col(pos).isNotNull())
