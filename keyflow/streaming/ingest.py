@@ -35,7 +35,7 @@ from keyflow.sinks.tables import (
 )
 from keyflow.sources.landing import number_text_lines, qualified_path, read_landing_lines, text_lines
 from keyflow.sources.topic import TopicSource, read_messages
-from keyflow.storage import list_names
+from keyflow.storage import list_names, path_exists, write_small_file
 
 
 def checkpoint_has_progress(spark: SparkSession, checkpoint: str) -> bool:
@@ -126,7 +126,9 @@ def start_landing_ingest(spark: SparkSession, landing_root: str, table: str, che
     on a batch that read no file. ``splittable`` reads files in byte ranges
     and restores a dropped byte-order mark per micro-batch (see
     :mod:`keyflow.sources.landing`). Both modes append through
-    ``foreachBatch``, at least once.
+    ``foreachBatch``; a marker per appended batch makes a replayed batch a
+    no-op, so rows repeat only if the query dies between an append and its
+    marker.
     """
     create_empty_table(spark, table, ORDER_LINE_SCHEMA, format)
     if fail_on_missing or splittable:
@@ -140,12 +142,18 @@ def start_landing_ingest(spark: SparkSession, landing_root: str, table: str, che
                                        max_files_per_batch=one_per_batch, tolerate_missing=tolerate_missing)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
+            # A replayed batch whose rows were already appended is skipped: the marker is
+            # written right after the append, so only a crash between the two repeats rows.
+            marker = f"{checkpoint}/appended/{int(batch_id)}"
+            if path_exists(spark, marker):
+                return
             batch.persist()
             try:
                 if fail_on_missing and batch.limit(1).count() == 0:
                     raise MissingInputFile(f"micro-batch {batch_id} admitted a landing file that could not be read")
                 numbered = number_text_lines(batch, qroot) if splittable else batch
                 append_table(order_lines(numbered.select(numbered["line"].alias("value"))), table)
+                write_small_file(spark, marker, "")
             finally:
                 batch.unpersist()
 

@@ -217,3 +217,21 @@ def test_batch_above_cap_fails(spark, sf0001):
         run_until_caught_up(start_capped_ingest(spark, TopicSource.archive(archive), out, ws.checkpoint("c"),
                                                 cap=50, trigger={"availableNow": True}))
     assert not os.path.exists(out.replace("file:", "") + "/batch_log")
+
+
+def test_replayed_landing_batch_is_not_appended_twice(spark):
+    ws = new_workspace(spark, "replay")
+    root = ws.path("landing").replace("file:", "")
+    os.makedirs(root + "/d")
+    with open(f"{root}/d/0.jsonl", "wb") as fh:
+        fh.write((ORDER_2 + "\n").encode("utf-8"))
+    table, cp = ws.table("lines"), ws.checkpoint("c")
+    run_until_caught_up(start_landing_ingest(spark, root, table, cp, fail_on_missing=True,
+                                             trigger={"availableNow": True}))
+    assert spark.table(table).count() == 3
+    # Forget that batch 0 was committed, as a query that died after its append would.
+    import shutil
+    shutil.rmtree(cp.replace("file:", "") + "/commits")
+    run_until_caught_up(start_landing_ingest(spark, root, table, cp, fail_on_missing=True,
+                                             trigger={"availableNow": True}))
+    assert spark.table(table).count() == 3
