@@ -1,20 +1,26 @@
 """Sources: the topic, landing files, file listings and named input tables."""
 
-from keyflow.sources.inputs import read_input
+from keyflow.sources.inputs import read_input, spread_small_input
 from keyflow.sources.landing import (
     bytes_per_directory,
     file_inventory,
+    number_text_lines,
     qualified_path,
     read_landing_lines,
+    text_lines,
 )
-from keyflow.sources.topic import TopicSource, read_messages
+from keyflow.sources.topic import TopicSource, read_messages, reader_options
 
 __all__ = [
     "read_input",
+    "spread_small_input",
     "bytes_per_directory",
     "file_inventory",
+    "number_text_lines",
     "qualified_path",
     "read_landing_lines",
+    "text_lines",
     "TopicSource",
     "read_messages",
+    "reader_options",
 ]
