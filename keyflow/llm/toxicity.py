@@ -112,6 +112,15 @@ def build(terms: list[str]) -> Automaton:
 def matches(texts: list[str | None], automaton: Automaton) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The terms in each text: row, twice the term's number plus its edits, and whether it is quoted."""
     texts = [text or "" for text in texts]
+    found = [np.zeros((3, 0), np.int64)]
+    for a, b in slices(np.cumsum([0, *map(len, texts)])):
+        row, code, quoted = _matches(texts[a:b], automaton)
+        found.append(np.stack([row + a, code, quoted]))
+    row, code, quoted = np.concatenate(found, axis=1)
+    return row, code, quoted > 0
+
+
+def _matches(texts: list[str], automaton: Automaton) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     points = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le"), np.uint32)
     firsts = np.cumsum([0, *(len(text) + 1 for text in texts)])
     letter = automaton.letters[np.minimum(points, _PLAIN)]
