@@ -22,7 +22,7 @@ _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _RUN = re.compile(f"[{_SPACE}]{{2}}(?:[{_SPACE}]|\\Z)")
 _MARKS = re.compile("[.,](?<![A-Za-z0-9À-ÖØ-öø-ɏ][.,])")
 # Pieces remembered by one Python worker (about 200 bytes each) before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 # Pieces encoded in one call.
 _TOGETHER = 20_000
 

@@ -110,7 +110,7 @@ def shingles(words: np.ndarray, rows: np.ndarray, size: int) -> list[np.ndarray]
     return out
 
 
-def slices(offsets: np.ndarray, most: int = 1 << 21):
+def slices(offsets: np.ndarray, most: int = 1 << 20):
     """Ranges of rows that hold about ``most`` bytes, or one longer row."""
     a, n = 0, len(offsets) - 1
     while a < n:
