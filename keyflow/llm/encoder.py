@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import cache
 
 import numpy as np
@@ -22,7 +23,7 @@ _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _RUN = re.compile(f"[{_SPACE}]{{2}}(?:[{_SPACE}]|\\Z)")
 _MARKS = re.compile("[.,](?<![A-Za-z0-9À-ÖØ-öø-ɏ][.,])")
 # Pieces remembered by one Python worker (about 200 bytes each) before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 400_000
 # Pieces encoded in one call.
 _TOGETHER = 20_000
 
@@ -52,12 +53,33 @@ class Encoder:
         # A special token between pieces keeps their ids apart when many are encoded as one text.
         self.mark, self.between = special[0] if special else (None, None)
         self.known: dict[str, bytes] = {}
+        # How the tokenizer spells single letters before it merges them; a word of such letters can go
+        # straight to the merging, which is most of the texts and half of the work.
+        self.spelling = {}
+        for letter in filter(str.isalpha, map(chr, range(0x250))):
+            spelled = self._spelled(letter)
+            if len(spelled) == 1:
+                self.spelling[ord(letter)] = spelled[0]
+        blank = self._spelled(" a")
+        self.spelling[32] = blank[0].removesuffix(self.spelling[97]) if len(blank) == 1 else ""
+        self.word = re.compile(f" ?[{''.join(map(chr, sorted(self.spelling.keys() - {32})))}]+")
+
+    def _spelled(self, text: str) -> list[str]:
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return [name for name, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
     def learn(self, pieces: set[str]) -> None:
         """Encode pieces that are not known yet."""
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = list(pieces)
+        merge, spelling, is_word = self.tokenizer.model.tokenize, self.spelling, self.word.fullmatch
+        new = []
+        for piece in pieces:
+            if is_word(piece):
+                self.known[piece] = array("I", [token.id for token in merge(piece.translate(spelling))]).tobytes()
+            else:
+                new.append(piece)
         if self.between is None:
             odd, new = new, []
         else:
