@@ -23,11 +23,15 @@ from keyflow.functions.text import raw_text
 from keyflow.schemas import HEADER_FIELDS, ITEM_FIELDS, ORDER_LINE_COLUMNS, ORDER_SCHEMA
 
 
+# Only what the JSON standard allows; Spark would also take single quotes and NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def parse_order(text: Column | str, schema: StructType | str = ORDER_SCHEMA,
                 options: Mapping[str, str] | None = None) -> Column:
     """The typed order struct of a JSON body (string or binary column)."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.from_json(raw_text(col), schema, dict(options or {}))
+    return F.from_json(raw_text(col), schema, {**STRICT_JSON, **(options or {})})
 
 
 def parse_payload(df: DataFrame, column: str = "value", schema: StructType | str = ORDER_SCHEMA,

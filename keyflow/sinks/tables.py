@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import time
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,7 +97,10 @@ def append_table(df: DataFrame, name: str) -> None:
     if fmt in FILE_FORMATS and stream_log_entries(spark, info["Location"]):
         raise TableGuardError(
             f"{name} is written by a stream; a batch append to it would be invisible to readers")
-    df.write.format(fmt).mode("append").saveAsTable(name)
+    own, given = ({f.name: f.dataType.simpleString() for f in d.schema} for d in (spark.table(name), df))
+    if own != given or len(df.columns) != len(given):
+        raise TableGuardError(f"the columns {given} do not match those of {name}, {own}")
+    df.select(*(F.col(f"`{c}`") for c in own)).write.format(fmt).mode("append").saveAsTable(name)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
@@ -154,7 +158,8 @@ def table_detail_row(spark: SparkSession, name: str) -> dict:
     info = describe(spark, name)
     props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
     created = _created_at(info, props)
-    files = spark.table(name).inputFiles()
+    # Spark lists URIs but reads paths.
+    files = [unquote(f) for f in spark.table(name).inputFiles()]
     n_files, size, newest = 0, 0, None
     if files:
         stats = spark.read.format("binaryFile").load(list(files)).agg(

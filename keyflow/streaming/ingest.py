@@ -17,6 +17,7 @@ would silently disappear from readers:
 
 from __future__ import annotations
 
+import json
 from typing import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +36,19 @@ from keyflow.sinks.tables import (
 )
 from keyflow.sources.landing import number_text_lines, qualified_path, read_landing_lines, text_lines
 from keyflow.sources.topic import TopicSource, read_messages
-from keyflow.storage import list_names, path_exists, write_small_file
+from keyflow.storage import path_exists, read_small_file, write_small_file
 
 
-def checkpoint_has_progress(spark: SparkSession, checkpoint: str) -> bool:
-    """True once a query on this checkpoint has committed at least one batch."""
-    return any(not n.startswith(".") for n in list_names(spark, f"{checkpoint}/commits"))
+def checkpoint_stream(spark: SparkSession, checkpoint: str) -> str | None:
+    """The id that Spark gave the stream of this checkpoint; None for a new one."""
+    path = f"{checkpoint}/metadata"
+    return json.loads(read_small_file(spark, path))["id"] if path_exists(spark, path) else None
+
+
+def _stream_file(spark: SparkSession, name: str) -> str | None:
+    """Where a file-format table keeps the id of the stream that writes it; readers skip such names."""
+    info = describe(spark, name)
+    return f"{info['Location']}/_stream_id" if info.get("Provider", "").lower() in FILE_FORMATS else None
 
 
 def check_stream_target(spark: SparkSession, name: str, checkpoint: str) -> None:
@@ -53,7 +61,10 @@ def check_stream_target(spark: SparkSession, name: str, checkpoint: str) -> None
     streamed = bool(stream_log_entries(spark, info["Location"]))
     if not streamed and spark.table(name).limit(1).count() > 0:
         raise TableGuardError(f"{name} holds batch-written rows; a stream would hide them")
-    if streamed and not checkpoint_has_progress(spark, checkpoint):
+    writer = _stream_file(spark, name)
+    writer = read_small_file(spark, writer) if path_exists(spark, writer) else None
+    own = checkpoint_stream(spark, checkpoint)
+    if streamed and (own is None or writer not in (None, own)):
         raise TableGuardError(
             f"{name} was written by another stream; resume that stream's checkpoint instead of a new one")
 
@@ -78,7 +89,11 @@ def stream_to_table(df: DataFrame, name: str, checkpoint: str, format: str = "pa
     writer = df.writeStream.format(format).outputMode("append").option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
-    return _apply_trigger(writer, trigger).toTable(name)
+    query = _apply_trigger(writer, trigger).toTable(name)
+    marker = _stream_file(spark, name)
+    if marker:
+        write_small_file(spark, marker, query.id)
+    return query
 
 
 def start_order_ingest(spark: SparkSession, source: TopicSource, table: str, checkpoint: str,

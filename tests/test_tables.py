@@ -87,7 +87,7 @@ def test_count_preview_and_empty_table(spark):
     assert row_count(spark.table(name)).collect()[0].row_count == 0
     assert preview(spark.table(name)).count() == 0
     d = table_detail(spark, name).collect()[0]
-    assert d.numFiles >= 0 and d.lastModified >= d.createdAt
+    assert d.numFiles == len(spark.table(name).inputFiles()) and d.lastModified >= d.createdAt
     assert spark.table(name).columns == [f.name for f in ORDER_LINE_SCHEMA.fields]
 
 
