@@ -98,15 +98,17 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with all its columns and one row of each text, that with the largest doc_id."""
     found = materialise(exact_duplicates(docs).where("group_size > 1"), "copies")
-    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
-    gone = found.where("not kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_text")).distinct()
-    same = (F.col("doc_id").cast("long").eqNullSafe(F.col("_id"))) & (digest == F.col("_text"))
-    left = docs.join(gone, same, "left_anti")
+    digest = F.sha2(F.coalesce(docs["text"], F.lit("")).cast("binary"), 256)
+    ids = [F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_text")]
+
+    def same(rows: DataFrame):
+        return docs["doc_id"].cast("long").eqNullSafe(rows["_id"]) & (digest == rows["_text"])
+
+    gone = found.where("not kept").select(*ids).distinct()
+    left = docs.join(gone, same(gone), "left_anti")
     # The row that stays may itself be there several times.
-    twins = found.where("kept").groupBy("doc_id", "text_sha256").agg(F.count("*").alias("n")).where("n > 1")
-    twins = twins.select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_text"))
-    twins = materialise(twins, "twins")
+    twins = materialise(found.where("kept").groupBy(*ids).agg(F.count("*").alias("n")).where("n > 1"), "twins")
     if twins.isEmpty():
         return left
-    again = left.join(twins, same, "left_semi").withColumn("_text", digest)
-    return left.join(twins, same, "left_anti").union(again.dropDuplicates(["doc_id", "_text"]).drop("_text"))
+    again = left.join(twins, same(twins), "left_semi")
+    return left.join(twins, same(twins), "left_anti").union(again.dropDuplicates(["doc_id", "text"]))

@@ -86,6 +86,12 @@ def hashed(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return *((h % np.uint64(_TABLE)).astype(np.int64) for h in both), rows
 
 
+def spans(line: str) -> list[str]:
+    """A line in stretches as long as those that are judged."""
+    words = line.split()
+    return [" ".join(words[at : at + SPAN]) for at in range(0, len(words), SPAN)]
+
+
 @dataclass
 class Model:
     """Feature weights and bias by family, the first being none, and the calibration of its margin."""
@@ -160,10 +166,14 @@ def fit(others: list[str], seed: int = 3) -> Model:
     rest = ~learn
     margin = score[rest, 1:].max(axis=1) - score[rest, 0]
     truth = (label[rest] > 0).astype(float)
-    x, w = np.stack([margin, np.ones(len(margin))], axis=1), np.array([1.0, 0.0])
-    for _ in range(25):
+    truth = np.where(truth > 0, (truth.sum() + 1) / (truth.sum() + 2), 1 / (len(truth) - truth.sum() + 2))
+    x, usual = np.stack([margin, np.ones(len(margin))], axis=1), np.array([1.0, 0.0])
+    w = usual.copy()
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -50, 50)))
-        w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2), x.T @ (truth - p) - 0.01 * w)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(2), x.T @ (truth - p) - (w - usual))
+        # Short steps: few or well separated paragraphs would otherwise throw it far off.
+        w += step * min(1.0, 0.2 / max(float(np.abs(step).max()), 1e-9))
     model.slope, model.shift = max(float(w[0]), 1e-3), float(w[1])
     model.weights = model.weights.astype(np.float32)
     return model
@@ -216,7 +226,7 @@ def licence_notices(docs: DataFrame) -> DataFrame:
         F.xxhash64("doc_id").alias("draw"), F.col("text").substr(start.cast("int"), F.lit(STRETCH)).alias("stretch")
     )
     sample = [r["stretch"] for r in drawn.orderBy("draw").limit(SAMPLE).collect()]
-    lines = [line for stretch in sample for line in stretch.split("\n") if line.strip()]
+    lines = [part for stretch in sample for line in stretch.split("\n") for part in spans(line)]
     shared = docs.sparkSession.sparkContext.broadcast(fit(lines))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return texts.mapInArrow(_found(shared), "doc_id long, notices array<struct<family: string, text: string, probability: double>>")

@@ -214,7 +214,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Model | None:
     marks = marks.groupBy(F.col("doc_id").alias("_id")).agg(F.max("toxic").alias("toxic"))
     drawn = [marks.where(F.col("toxic") == k).orderBy(F.xxhash64("_id")).limit(SAMPLE[1 - k]) for k in (0, 1)]
     # SAMPLE bounds these ids to a few thousand.
-    sample = docs.join(F.broadcast(drawn[0].union(drawn[1])), docs.doc_id == F.col("_id")).where("text is not null")
+    texts = docs.select("doc_id", "text").where("text is not null")
+    sample = texts.join(F.broadcast(drawn[0].union(drawn[1])), F.col("doc_id") == F.col("_id"))
     words = F.array_remove(F.split(F.lower("text"), "[^\\p{L}\\p{N}@$]+"), "")
     runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("words") - 3, F.lit(1))), lambda i: F.xxhash64(F.slice("words", i, 4)))
     # Copies of one text, also with small changes, mostly share their least hashed run and count once.
