@@ -50,7 +50,7 @@ TEMPLATES = [
 ]
 # Word pairs of a template that a paragraph must have.
 CONFIRMED = 0.7
-# Documents whose paragraphs stand for text without a licence in training, at most, with characters of each.
+# Documents whose paragraphs stand for text without a licence in training, about and at most twice so many, with characters of each.
 SAMPLE = 1500
 STRETCH = 1000
 # Longer paragraphs are judged in overlapping stretches of so many words.
@@ -222,10 +222,11 @@ def licence_notices(docs: DataFrame) -> DataFrame:
     Repeated rows are scanned each; an empty table gives an empty result.
     """
     start = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.greatest(F.length("text") - STRETCH, F.lit(1))) + 1
-    drawn = docs.where("text is not null").select(
-        F.xxhash64("doc_id").alias("draw"), F.col("text").substr(start.cast("int"), F.lit(STRETCH)).alias("stretch")
-    )
-    sample = [r["stretch"] for r in drawn.orderBy("draw").limit(SAMPLE).collect()]
+    # About SAMPLE documents by their hash, so that no task sends more than its share to the driver.
+    every = max(1, docs.count() // SAMPLE)
+    drawn = docs.where("text is not null").where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(every)) == 0)
+    stretches = drawn.select(F.col("text").substr(start.cast("int"), F.lit(STRETCH)).alias("stretch"))
+    sample = [r["stretch"] for r in stretches.limit(2 * SAMPLE).collect()]
     lines = [part for stretch in sample for line in stretch.split("\n") for part in spans(line)]
     shared = docs.sparkSession.sparkContext.broadcast(fit(lines))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
