@@ -112,6 +112,7 @@ def parser() -> argparse.ArgumentParser:
     pub.add_argument("--topic", default="orders")
     pub.add_argument("--option", action="append", default=[], help="sink option key=value (repeatable)")
     pub.add_argument("--refused", help="folder for refused lines")
+    pub.add_argument("--keep-key-order", action="store_true", help="send each key's lines to Kafka in landing order")
     pub.add_argument("--checkpoint", required=True)
     pub.add_argument("--available-now", action="store_true")
     pub.add_argument("--interval")
@@ -142,7 +143,7 @@ def main(argv: list[str] | None = None) -> int:
         else:
             sink = TopicSink.archive(args.archive, args.topic)
         query = start_landing_publisher(spark, args.landing, sink, args.checkpoint, refused_root=args.refused,
-                                        trigger=_trigger(args))
+                                        trigger=_trigger(args), keep_key_order=args.keep_key_order)
         query.awaitTermination()
     elif args.command == "run":
         result = JOBS[args.job](spark, args.data)

@@ -7,6 +7,7 @@ from keyflow.functions.json_text import (
     member_kind,
     member_text,
     parse_members,
+    with_evaluated,
 )
 
 __all__ = [
@@ -17,4 +18,5 @@ __all__ = [
     "member_kind",
     "member_text",
     "parse_members",
+    "with_evaluated",
 ]

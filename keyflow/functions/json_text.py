@@ -9,12 +9,17 @@ them with Spark's own JSON functions so they stay vectorised and codegen'd.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from typing import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON's insignificant white space.
 JSON_WHITESPACE = " \t\r\n"
 
+# Only what the JSON standard allows; Spark would also take single quotes and NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -24,10 +29,13 @@ def is_json_object(text: Column | str) -> Column:
     """True when the text starts with a complete JSON object.
 
     Surrounding white space is allowed and anything after the first object is
-    ignored, which is exactly how ``from_json`` reads a value. Null when the
-    text is null.
+    ignored, which is exactly how a strict ``from_json`` reads a value. Never
+    null.
     """
-    return F.json_object_keys(_c(text)).isNotNull()
+    # With nothing but the corrupt-record column to fill, an object gives a struct of
+    # null, anything else the text itself, and a blank text no struct at all.
+    read = F.from_json(_c(text), "_corrupt string", {**STRICT_JSON, "columnNameOfCorruptRecord": "_corrupt"})
+    return read.eqNullSafe(F.struct(F.lit(None).cast("string").alias("_corrupt")))
 
 
 def is_single_json_object(text: Column | str) -> Column:
@@ -36,7 +44,8 @@ def is_single_json_object(text: Column | str) -> Column:
     Wrapping the text as the only element of an array and as the only member
     of an object makes the JSON parser reject anything after the first
     value: the array form fails on a second value or a stray ``}``, the
-    object form on a stray ``]``. Never null.
+    object form on a stray ``]``. Those two also take single quotes, which
+    :func:`is_json_object` does not. Never null.
     """
     t = _c(text)
     starts_with_brace = t.rlike(r"^[ \t\r\n]*\{")
@@ -44,13 +53,25 @@ def is_single_json_object(text: Column | str) -> Column:
     one_member = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), t, F.lit("}")))) == 1
     # CASE evaluates its branches lazily: text that cannot be an object skips both parses.
     return F.when(F.coalesce(starts_with_brace, F.lit(False)),
-                  F.coalesce(one_array_element & one_member, F.lit(False))).otherwise(F.lit(False))
+                  F.coalesce(one_array_element & one_member & is_json_object(t), F.lit(False))).otherwise(F.lit(False))
 
 
 def parse_members(text: Column | str, members: dict[str, str]) -> Column:
     """Parse only the named top-level members, each with its Spark type (DDL)."""
     ddl = ", ".join(f"`{name}` {dtype}" for name, dtype in members.items())
-    return F.from_json(_c(text), ddl)
+    return F.from_json(_c(text), ddl, STRICT_JSON)
+
+
+def with_evaluated(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns that later steps can use many times without evaluating them again.
+
+    The optimizer copies a column's expression into every filter and
+    projection above it, so a parsed body that is tested and then read would
+    be parsed several times. It does not copy out of a generator, hence the
+    detour through an array of one element.
+    """
+    one = F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))
+    return df.select("*", F.inline_outer(one))
 
 
 def member_kind(variant_member: Column) -> Column:

@@ -19,14 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keyflow.functions.json_text import STRICT_JSON
 from keyflow.functions.text import raw_text
 from keyflow.schemas import HEADER_FIELDS, ITEM_FIELDS, ORDER_LINE_COLUMNS, ORDER_SCHEMA
 
 
-# Only what the JSON standard allows; Spark would also take single quotes and NaN.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
 def parse_order(text: Column | str, schema: StructType | str = ORDER_SCHEMA,
                 options: Mapping[str, str] | None = None) -> Column:
     """The typed order struct of a JSON body (string or binary column)."""

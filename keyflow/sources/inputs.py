@@ -9,22 +9,12 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of ``<data_dir>/<name>.parquet``; filters and projections reach the scan."""
-    return spark.read.parquet(input_path(data_dir, name))
+def read_input(spark: SparkSession, data_dir: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Batch read of ``<data_dir>/<name>.parquet``; filters and projections reach the scan.
 
-
-def spread_small_input(df: DataFrame, *columns: str) -> DataFrame:
-    """Hash-spread an input whose scan would leave most of the cluster idle.
-
-    A file written as a single row group is read by one task however large
-    the cluster, and the work per row here (JSON parsing) is heavy enough
-    that one core becomes the bottleneck. When the scan yields fewer
-    partitions than half the cores, the input is redistributed on
-    ``columns`` first. Any input arriving in more partitions than that -
-    every large one - passes through untouched and never pays for a shuffle.
+    A file written as a single row group is read by one task. For such a
+    file, ``partitions`` deals the rows out before they are parsed, at the
+    price of a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if 2 * df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *columns) if columns else df.repartition(cores)
+    rows = spark.read.parquet(input_path(data_dir, name))
+    return rows.repartition(partitions) if partitions else rows

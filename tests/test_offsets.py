@@ -1,6 +1,7 @@
 """Resume points, pending messages, consumer lag and the resumed ingest."""
 
 import duckdb
+import pytest
 
 from helpers import multiset
 from keyflow.operators.offsets import consumer_lag, pending_messages, resume_points
@@ -55,12 +56,12 @@ def test_restart_appends_only_pending_then_nothing(spark, odd_dir):
 
 def test_second_restart_adds_nothing(spark, odd_dir):
     from keyflow.sinks.tables import create_empty_table, create_table
-    from keyflow.schemas import ORDER_LINE_SCHEMA
+    from keyflow.schemas import LINEAGE_LINE_SCHEMA
     from keyflow.storage import new_workspace
     ws = new_workspace(spark, "restart2")
     progress, lines = ws.table("progress"), ws.table("lines")
     create_table(spark.read.parquet(f"{odd_dir}/offset_commits.parquet"), progress)
-    create_empty_table(spark, lines, ORDER_LINE_SCHEMA)
+    create_empty_table(spark, lines, LINEAGE_LINE_SCHEMA)
     messages = spark.read.parquet(f"{odd_dir}/order_messages.parquet")
     stream_jobs.resume_and_append(spark, messages, progress, lines)
     first = spark.table(lines).count()
@@ -69,12 +70,36 @@ def test_second_restart_adds_nothing(spark, odd_dir):
 
 
 def test_resumed_batch_ids_follow_the_log(spark):
-    from keyflow.schemas import ORDER_LINE_SCHEMA
+    from keyflow.schemas import LINEAGE_LINE_SCHEMA
     from keyflow.sinks.tables import create_empty_table, create_table
     from keyflow.storage import new_workspace
     ws = new_workspace(spark, "batchids")
     progress, lines = ws.table("progress"), ws.table("lines")
     create_table(_commits(spark).where("batch_id = 0"), progress)
-    create_empty_table(spark, lines, ORDER_LINE_SCHEMA)
+    create_empty_table(spark, lines, LINEAGE_LINE_SCHEMA)
     assert stream_jobs.resume_and_append(spark, _messages(spark), progress, lines) == 1
     assert stream_jobs.resume_and_append(spark, _messages(spark), progress, lines) == 2
+
+
+def test_restart_after_a_crash_between_the_two_writes_repeats_nothing(spark, odd_dir, monkeypatch):
+    from keyflow.schemas import LINEAGE_LINE_SCHEMA
+    from keyflow.sinks.tables import append_table, create_empty_table, create_table
+    from keyflow.storage import new_workspace
+    ws = new_workspace(spark, "crash")
+    progress, lines = ws.table("progress"), ws.table("lines")
+    create_table(spark.read.parquet(f"{odd_dir}/offset_commits.parquet"), progress)
+    create_empty_table(spark, lines, LINEAGE_LINE_SCHEMA)
+    messages = spark.read.parquet(f"{odd_dir}/order_messages.parquet")
+
+    def lost_before_progress(df, name):
+        if name == progress:
+            raise OSError("lost")
+        append_table(df, name)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(stream_jobs, "append_table", lost_before_progress)
+        with pytest.raises(OSError):
+            stream_jobs.resume_and_append(spark, messages, progress, lines)
+    first = spark.table(lines).count()
+    stream_jobs.resume_and_append(spark, messages, progress, lines)
+    assert spark.table(lines).count() == first > 0

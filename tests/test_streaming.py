@@ -235,3 +235,29 @@ def test_replayed_landing_batch_is_not_appended_twice(spark):
     run_until_caught_up(start_landing_ingest(spark, root, table, cp, fail_on_missing=True,
                                              trigger={"availableNow": True}))
     assert spark.table(table).count() == 3
+
+
+def test_publishing_a_batch_again_adds_nothing_downstream(spark):
+    ws = new_workspace(spark, "republish")
+    sink = TopicSink.archive(ws.path("topic"))
+    table = ws.table("order_lines")
+    counts = []
+    for _ in range(2):
+        _publish_golden(spark, sink, 0)
+        run_until_caught_up(start_order_ingest(spark, TopicSource.archive(sink.path), table, ws.checkpoint("ingest"),
+                                               trigger={"availableNow": True}))
+        counts.append(spark.table(table).count())
+    assert counts[0] == counts[1] > 0
+
+
+def test_strict_ingest_reports_only_malformed_bodies(spark, sf0001, monkeypatch):
+    report = stream_jobs.ingest_failfast(spark, sf0001).collect()[0]
+    assert (report.outcome == "failed") == (report.rejected_messages > 0)
+
+    def disk_error(query):
+        query.stop()
+        raise OSError("disk")
+
+    monkeypatch.setattr(stream_jobs, "run_until_caught_up", disk_error)
+    with pytest.raises(OSError):
+        stream_jobs.ingest_failfast(spark, sf0001)
