@@ -10,12 +10,15 @@ the full sets.
 
 Copies never expand into pairs: equal sets are one node from the start, a
 band's nodes are linked to its smallest node only, and inside a candidate
-cluster each node is searched for once, among those not yet reached.
+cluster each node is searched for once, among those not yet reached. Texts with
+much boilerplate in common share bands without being alike; nodes that are
+unlike their band's smallest node are therefore compared among themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +36,9 @@ BAND_ROWS = 5
 BANDS = REGISTERS // BAND_ROWS
 # A proposed link survives when its estimated similarity is at least this.
 LEAST_ESTIMATE = 0.5
+# A node this similar to its band's smallest node finds all its partners through it: a partner
+# at 0.8 of it is, by the triangle inequality, at 0.6 or more of the smallest node.
+SETTLED = 0.8
 # Nodes of a cluster that are compared in one task; a larger cluster is compared block by block.
 BLOCK = 2048
 # Up to so many cluster rows (16 bytes each) are broadcast to find their texts again.
@@ -117,15 +123,30 @@ def _sketched(size: int):
     return run
 
 
-def _close_enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The proposed links whose sketches agree well enough."""
+def _estimated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The proposed links with the estimated similarity of their sketches."""
     for batch in batches:
         left, right = (
             np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS)
             for c in ("left", "right")
         )
-        keep = pa.array(similarity(left, right) >= LEAST_ESTIMATE)
-        yield batch.select(["src", "dst"]).filter(keep)
+        estimates = pa.array(similarity(left, right), pa.float64())
+        yield pa.RecordBatch.from_arrays([batch.column("src"), batch.column("dst"), estimates], names=["src", "dst", "estimate"])
+
+
+def links_of_sketches(sketches: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect the sketches of an estimate of at least LEAST_ESTIMATE, by position."""
+    rest, table = np.arange(len(sketches)), np.stack(sketches)
+    links: list[tuple[int, int]] = []
+    while len(rest):
+        queue, rest = [int(rest[0])], rest[1:]
+        while queue and len(rest):
+            x = queue.pop()
+            near = similarity(table[x], table[rest]) >= LEAST_ESTIMATE
+            links += [(x, y) for y in rest[near].tolist()]
+            queue += rest[near].tolist()
+            rest = rest[~near]
+    return links
 
 
 def links_of_block(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -164,26 +185,26 @@ def links_of_block(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     return links
 
 
-def _linked(size: int, percent: int):
-    """Links inside each run of rows with equal ``cluster`` and ``part``."""
+def _linked(search: Callable[[list[np.ndarray]], list[tuple[int, int]]], column: str, kind: type):
+    """The links that ``search`` finds inside each run of rows with equal ``cluster`` and ``part``."""
 
     def flush(nodes: dict[int, np.ndarray]):
         if len(nodes) < 2:
             return []
         ids = list(nodes)
-        return [(ids[a], ids[b]) for a, b in links_of_block(list(nodes.values()), percent)]
+        return [(ids[a], ids[b]) for a, b in search(list(nodes.values()))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, np.ndarray] = {}
         now = None
         for batch in batches:
             links = []
-            keys = zip(*(batch.column(c).to_pylist() for c in ("cluster", "part", "node", "shingles")), strict=True)
+            keys = zip(*(batch.column(c).to_pylist() for c in ("cluster", "part", "node", column)), strict=True)
             for cluster, part, node, own in keys:
                 if (cluster, part) != now:
                     links += flush(held)
                     held, now = {}, (cluster, part)
-                held[node] = np.frombuffer(own, np.uint64)
+                held[node] = np.frombuffer(own, kind)
             yield _edges(links)
         yield _edges(flush(held))
 
@@ -210,6 +231,22 @@ def _sets(size: int):
     return run
 
 
+def _in_blocks(rows: DataFrame, sizes: DataFrame, column: str) -> DataFrame:
+    """Bring the nodes of each ``cluster`` together, sorted by cluster and part.
+
+    A cluster of more than BLOCK nodes (``sizes`` has the blocks of each) is
+    dealt into blocks, and each pair of blocks makes a part.
+    """
+    block = F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1)))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("blocks", F.lit(1)) - 1))
+    parts = (
+        rows.join(sizes.where("blocks > 1"), "cluster", "left")
+        .select("cluster", "node", column, block.alias("block"), other.alias("other"))
+        .select("cluster", "node", column, F.concat_ws("-", F.least("block", "other"), F.greatest("block", "other")).alias("part"))
+    )
+    return parts.repartition("cluster", "part").sortWithinPartitions("cluster", "part")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group ``docs`` (doc_id, text; other columns are ignored) by near-duplicate texts.
 
@@ -239,14 +276,24 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
     banded = own.select("node", F.explode("bands").alias("band"))
     centres = banded.groupBy("band").agg(F.min("node").alias("dst"), F.max("node").alias("top")).where("dst < top")
-    proposed = banded.join(centres, "band").where("node != dst").select(F.col("node").alias("src"), "dst").distinct()
+    stars = banded.join(centres, "band").where("node != dst").select("band", F.col("node").alias("src"), "dst")
     sketches = own.select("node", "sketch")
-    proposed = (
-        proposed.join(sketches.toDF("src", "left"), "src")
+    estimated = (
+        stars.select("src", "dst").distinct().join(sketches.toDF("src", "left"), "src")
         .join(sketches.toDF("dst", "right"), "dst")
         .select("src", "dst", "left", "right")
-        .mapInArrow(_close_enough, "src long, dst long")
+        .mapInArrow(_estimated, "src long, dst long, estimate double")
+    )
+    estimated = materialise(estimated, "estimates")
+    unlike = stars.join(estimated.where(F.col("estimate") < SETTLED), ["src", "dst"])
+    unlike = materialise(unlike.select(F.col("band").alias("cluster"), F.col("src").alias("node")), "unlike")
+    bands = unlike.groupBy("cluster").agg(F.count("*").alias("n")).where("n > 1")
+    bands = materialise(bands.select("cluster", F.ceil(F.col("n") / BLOCK).alias("blocks")), "bands")
+    again = unlike.join(bands.select("cluster"), "cluster").join(sketches, "node")
+    among = _in_blocks(again, bands, "sketch").mapInArrow(
+        _linked(links_of_sketches, "sketch", np.uint16), "src long, dst long"
     )
+    proposed = estimated.where(F.col("estimate") >= LEAST_ESTIMATE).select("src", "dst").union(among).distinct()
     clusters = materialise(connected_components(proposed), "clusters")
 
     # The full sets of clustered nodes only, each made once from its document's text.
@@ -257,20 +304,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     sets = again.select("cluster", "node", "text").mapInArrow(
         _sets(shingle_words), "cluster long, node long, shingles binary"
     )
-    # A cluster of more than BLOCK nodes is dealt into blocks, and each pair of blocks is compared.
     sizes = clusters.groupBy(F.col("component").alias("cluster")).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    wide = sizes.where("blocks > 1")
-    block = F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1)))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("blocks", F.lit(1)) - 1))
-    parts = (
-        sets.join(wide, "cluster", "left")
-        .select("cluster", "node", "shingles", block.alias("block"), other.alias("other"))
-        .select("cluster", "node", "shingles", F.concat_ws("-", F.least("block", "other"), F.greatest("block", "other")).alias("part"))
-    )
-    links = (
-        parts.repartition("cluster", "part")
-        .sortWithinPartitions("cluster", "part")
-        .mapInArrow(_linked(shingle_words, percent), "src long, dst long")
+    links = _in_blocks(sets, sizes, "shingles").mapInArrow(
+        _linked(partial(links_of_block, percent=percent), "shingles", np.uint64), "src long, dst long"
     )
     linked = connected_components(links)
 

@@ -80,3 +80,14 @@ def test_compressed_registers_estimate_similarity():
         left, right = np.sort(values[:5000]), np.sort(np.concatenate([values[5000 - shared : 5000], rng.integers(0, 1 << 64, 5000 - shared, dtype=np.uint64)]))
         a, b = near.registers([left, right])
         assert abs(near.similarity(a[None], b[None])[0] - shared / (10_000 - shared)) < 0.15
+
+
+def test_near_copies_are_found_among_many_texts_with_the_same_boilerplate(spark):
+    # Made up: 3000 texts share 60 % of their words, and 40 of them have a near copy.
+    common = " ".join(f"common{i}" for i in range(120))
+    own = [" ".join(f"own{k}x{i}" for i in range(80)) for k in range(3000)]
+    rows = [(k, f"{common} {text}") for k, text in enumerate(own)]
+    rows += [(10_000 + k, f"{common} {own[k]} changed {k}") for k in range(40)]
+    found = near.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    linked = {r["doc_id"]: r["component_id"] for r in found.collect() if not r["kept"]}
+    assert linked == {10_000 + k: k for k in range(40)}
