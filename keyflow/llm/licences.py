@@ -1,9 +1,9 @@
 """Licence notices in documents, by a paragraph classifier that templates confirm.
 
-A logistic regression on hashed words and word pairs names the licence
-family of each paragraph, or none. How sure it must be is calibrated on
-paragraphs it did not learn from, and a prediction only counts if the
-paragraph has most word pairs of one of the family's templates.
+A logistic regression on hashed words and word pairs tells which spans of a
+paragraph look like a notice. How sure it must be is calibrated on paragraphs
+it did not learn from. Around each such span every passage counts that has most
+word pairs of a licence family's template. Notices may be wrapped over lines.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ TEMPLATES = [
     ("cc0", "Released under CC0 1.0 Universal"),
     ("cc0", "has waived all copyright and related or neighboring rights to this work and dedicated it to the public domain"),
 ]
-# Word pairs of a template that a paragraph must have.
+# Share of a template's word pairs that a passage must have.
 CONFIRMED = 0.7
 # Documents whose paragraphs stand for text without a licence in training, about and at most twice so many, with characters of each.
 SAMPLE = 1500
@@ -69,12 +69,32 @@ def pairs(text: str) -> set[tuple[str, str]]:
 
 
 _TEMPLATE_PAIRS = [(family, pairs(text)) for family, text in TEMPLATES]
+_TEMPLATES_WITH: dict[tuple[str, str], list[int]] = {}
+for _k, (_, _own) in enumerate(_TEMPLATE_PAIRS):
+    for _pair in _own:
+        _TEMPLATES_WITH.setdefault(_pair, []).append(_k)
 
 
-def paragraphs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the lines of each row of UTF-8 text start, and the first line of each row."""
-    starts = np.union1d(np.flatnonzero(data == 10) + 1, offsets)
-    return starts, np.searchsorted(starts, offsets)
+def lines(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the lines of all rows of UTF-8 text start, and the end."""
+    return np.union1d(np.flatnonzero(data == 10) + 1, offsets)
+
+
+def paragraphs(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the paragraphs of all rows start, which blank lines part, and the end."""
+    printed = np.flatnonzero(data > 32)
+    breaks = np.diff((data == 10).cumsum()[printed])
+    return np.union1d(printed[1:][breaks > 1], offsets)
+
+
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the words start that :func:`hashed` counts, and the end."""
+    inside = np.append(_FOLD[data] != 32, True)
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    first[offsets] = inside[offsets]
+    first[-1] = True
+    return np.flatnonzero(first)
 
 
 def hashed(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -102,8 +122,8 @@ class Model:
     slope: float = 1.0
     shift: float = 0.0
 
-    def probabilities(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each paragraph the likeliest family and the calibrated probability that it is a notice."""
+    def judged(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The overlapping spans of all paragraphs: first word, end, and the calibrated probability of a notice."""
         one, two, rows = hashed(data, starts)
         sums = np.concatenate([np.zeros((1, len(self.bias))), (self.weights[one] + self.weights[two]).cumsum(axis=0, dtype=np.float64)])
         sizes = np.diff(rows)
@@ -111,13 +131,10 @@ class Model:
         owner = np.repeat(np.arange(len(sizes)), parts)
         nth = np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts)
         a = rows[owner] + nth * (SPAN // 2)
-        score = sums[np.minimum(a + SPAN, rows[owner + 1])] - sums[a] + self.bias
-        family = score[:, 1:].argmax(axis=1) + 1
-        margin = self.slope * (score[np.arange(len(score)), family] - score[:, 0]) + self.shift
-        if not len(owner):
-            return family, margin
-        best = np.lexsort((-margin, owner))[np.cumsum(parts) - parts]
-        return family[best], 1 / (1 + np.exp(-np.clip(margin[best], -50, 50)))
+        b = np.minimum(a + SPAN, rows[owner + 1])
+        score = sums[b] - sums[a] + self.bias
+        margin = self.slope * (score[:, 1:].max(axis=1) - score[:, 0]) + self.shift
+        return a, b, 1 / (1 + np.exp(-np.clip(margin, -50, 50)))
 
 
 def variants(rng: np.random.Generator, others: list[str]) -> list[tuple[str, str]]:
@@ -137,7 +154,7 @@ def fit(others: list[str], seed: int = 3) -> Model:
     """Learn the families from varied templates and ``none`` from paragraphs of other text."""
     rng = np.random.default_rng(seed)
     # A paragraph that has a template is no example of other text.
-    others = [t for t in others if not confirmed(t)[0]]
+    others = [t for t in others if not passages(t)]
     families = ["none", *dict.fromkeys(family for family, _ in TEMPLATES)]
     rows = [*variants(rng, others), *(("none", t) for t in others), *[("none", w) for w in ("license", "version 2.0", "the terms of the", "all rights reserved")]]
     rows = [rows[i] for i in rng.permutation(len(rows))]
@@ -179,33 +196,104 @@ def fit(others: list[str], seed: int = 3) -> Model:
     return model
 
 
-def confirmed(text: str) -> tuple[str | None, float]:
-    """The family whose template the text has most of, if it has enough, and how much it has."""
-    own = pairs(text)
-    # Of equal shares the longer template says more.
-    share, _, family = max((len(own & t) / len(t), len(t), family) for family, t in _TEMPLATE_PAIRS)
-    return (family if share >= CONFIRMED else None), share
+def passages(text: str) -> list[tuple[int, int, str]]:
+    """The passages that have enough of a template, as start, end and family, in order and apart."""
+    found = list(_WORD.finditer(text))
+    words = ["0" if w[0][0].isdigit() else w[0].lower() for w in found]
+    hits: dict[int, list[tuple[int, tuple[str, str]]]] = {}
+    for at, pair in enumerate(zip(words[:-1], words[1:], strict=True)):
+        for k in _TEMPLATES_WITH.get(pair, ()):
+            hits.setdefault(k, []).append((at, pair))
+    fits = []
+    for k, places in hits.items():
+        size = len(_TEMPLATE_PAIRS[k][1])
+        if len(places) < CONFIRMED * size:
+            continue
+        for n, (first, _) in enumerate(places):
+            own, last = set(), first
+            for at, pair in places[n : n + 2 * SPAN]:
+                if at >= first + SPAN:
+                    break
+                if pair not in own:
+                    own.add(pair)
+                    last = at
+            if len(own) >= CONFIRMED * size:
+                # Of equal shares the longer template says more, and the shorter passage has less beside it.
+                fits.append((-len(own) / size, -size, last - first, first, last + 1, k))
+    taken = np.zeros(len(words), bool)
+    chosen = []
+    for *_, first, last, k in sorted(fits):
+        if not taken[first : last + 1].any():
+            taken[first : last + 1] = True
+            chosen.append((first, last, k))
+    out: list[tuple[int, int, str]] = []
+    held: set[int] = set()
+    end = 0
+    for first, last, k in sorted(chosen):
+        family = _TEMPLATE_PAIRS[k][0]
+        # One notice may consist of several templates.
+        if out and out[-1][2] == family and k not in held and first - end <= SPAN // 2:
+            out[-1] = (out[-1][0], found[last].end(), family)
+        else:
+            out.append((found[first].start(), found[last].end(), family))
+            held = set()
+        held.add(k)
+        end = last
+    return out
+
+
+def notices_of(data: np.ndarray, offsets: np.ndarray, model: Model) -> list[list[dict]]:
+    """The notices of each row of UTF-8 text."""
+    line, paragraph, word = lines(data, offsets), paragraphs(data, offsets), word_starts(data, offsets)
+    # Lines are also judged alone: a short notice stands out less among its neighbours.
+    first, end, probability = (np.concatenate(x) for x in zip(model.judged(data, line), model.judged(data, paragraph), strict=True))
+    likely = (probability >= 0.5) & (end > first)
+    first, end, probability = first[likely], end[likely], probability[likely]
+    bounds = np.searchsorted(word, paragraph)
+    own = np.searchsorted(bounds, first, "right") - 1
+    # A notice may begin before a span and end behind it, but not outside its paragraph.
+    low, high = np.maximum(first - SPAN // 2, bounds[own]), np.minimum(end + SPAN // 2, bounds[own + 1])
+    order = np.lexsort((high, low))
+    areas: list[list] = []
+    for k in order.tolist():
+        if areas and own[k] == areas[-1][0] and low[k] <= areas[-1][2]:
+            areas[-1][2] = max(areas[-1][2], int(high[k]))
+            areas[-1][3].append(k)
+        else:
+            areas.append([int(own[k]), int(low[k]), int(high[k]), [k]])
+    found = []
+    for _, a, b, judged in areas:
+        start = int(word[a])
+        text = data[start : word[b]].tobytes().decode()
+        judged = np.array(judged)
+        done = 0
+        for x, y, family in passages(text):
+            start, done = start + len(text[done:x].encode()), x
+            stop = start + len(text[x:y].encode())
+            near = judged[(word[first[judged]] < stop) & (word[end[judged]] > start)]
+            if len(near):
+                found.append((start, stop, family, float(probability[near].max())))
+    notices: list[list[dict]] = [[] for _ in offsets[1:]]
+    before = 0
+    for k, (start, stop, family, sure) in enumerate(found):
+        # Whole lines, shared out if they hold several notices.
+        a = max(int(line[np.searchsorted(line, start, "right") - 1]), before)
+        before = int(line[np.searchsorted(line, stop)])
+        if k + 1 < len(found):
+            before = min(before, found[k + 1][0])
+        row = int(np.searchsorted(offsets, start, "right")) - 1
+        notices[row].append({"family": family, "text": data[a:before].tobytes().decode().strip(), "probability": sure})
+    return notices
 
 
 def _found(shared):
     notice = pa.struct([("family", pa.string()), ("text", pa.string()), ("probability", pa.float64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
             for a, b in slices(offsets):
-                own = data[offsets[a] : offsets[b]]
-                starts, first = paragraphs(own, offsets[a : b + 1] - offsets[a])
-                family, probability = model.probabilities(own, starts)
-                notices = [[] for _ in range(b - a)]
-                for k in np.flatnonzero(probability >= 0.5).tolist():
-                    text = own[starts[k] : starts[k + 1]].tobytes().decode().strip()
-                    # Families that share wording are told apart by the closest template.
-                    sure, _ = confirmed(text)
-                    if sure:
-                        doc = int(np.searchsorted(first, k, "right")) - 1
-                        notices[doc].append({"family": sure, "text": text, "probability": float(probability[k])})
+                notices = notices_of(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], shared.value)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[a:b], pa.array(notices, pa.list_(notice))], names=["doc_id", "notices"]
                 )
@@ -217,8 +305,9 @@ def licence_notices(docs: DataFrame) -> DataFrame:
     """Find the licence notices in each text of ``docs`` (doc_id, text; other columns are ignored).
 
     Returns one row per document: ``doc_id`` and ``notices``, an array of
-    ``family``, ``text`` (the paragraph, a line of the document) and
-    ``probability``, in the order of the text; empty for a null or empty text.
+    ``family``, ``text`` (the lines that hold the notice, shared out between
+    several on one line) and ``probability``, in the order of the text; empty
+    for a null or empty text.
     Repeated rows are scanned each; an empty table gives an empty result.
     """
     start = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.greatest(F.length("text") - STRETCH, F.lit(1))) + 1
@@ -227,7 +316,7 @@ def licence_notices(docs: DataFrame) -> DataFrame:
     drawn = docs.where("text is not null").where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(every)) == 0)
     stretches = drawn.select(F.col("text").substr(start.cast("int"), F.lit(STRETCH)).alias("stretch"))
     sample = [r["stretch"] for r in stretches.limit(2 * SAMPLE).collect()]
-    lines = [part for stretch in sample for line in stretch.split("\n") for part in spans(line)]
-    shared = docs.sparkSession.sparkContext.broadcast(fit(lines))
+    others = [part for stretch in sample for line in stretch.split("\n") for part in spans(line)]
+    shared = docs.sparkSession.sparkContext.broadcast(fit(others))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return texts.mapInArrow(_found(shared), "doc_id long, notices array<struct<family: string, text: string, probability: double>>")

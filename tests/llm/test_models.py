@@ -69,3 +69,25 @@ def test_licences(spark, docs, no_docs):
     found = {r.doc_id: [n.family for n in r.notices] for r in licences.licence_notices(more).collect() if r.notices}
     assert found == {1: ["mit"], 2: ["apache", "gpl"], 4: ["cc-by-nc"]}
     assert licences.licence_notices(no_docs).isEmpty()
+
+
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+
+
+def test_wrapped_licences_and_several_on_a_line(spark):
+    # Documents made up around the usual texts of the licences.
+    rows = [
+        (1, f"A tool for sailors.\n\n{MIT}\n\nThe end."),
+        (2, f"Copyright of nobody\n{BSD}\n"),
+        (3, "word " * 40 + "Licensed under CC BY-NC 4.0. " + "word " * 40 + "Released under the MIT License. " + "word " * 40),
+    ]
+    found = {r.doc_id: r.notices for r in licences.licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: [n.family for n in own] for i, own in found.items()} == {1: ["mit"], 2: ["bsd"], 3: ["cc-by-nc", "mit"]}
+    assert found[1][0].text.startswith("Permission is hereby") and found[2][0].text == BSD
