@@ -1,9 +1,11 @@
 """Licence notices in documents, by a paragraph classifier that templates confirm.
 
-A logistic regression on hashed words and word pairs tells which spans of a
-paragraph look like a notice. How sure it must be is calibrated on paragraphs
-it did not learn from. Around each such span every passage counts that has most
-word pairs of a licence family's template. Notices may be wrapped over lines.
+A logistic regression on hashed words and word pairs names the licence family
+of each span of a paragraph, or none. How sure it must be is calibrated on
+paragraphs it did not learn from. Passages around such a span that have most
+word pairs of a template confirm or correct the family. Without one, the span
+keeps its family if it names it, and is else a notice of an unknown licence.
+Notices may be wrapped over lines.
 """
 
 from __future__ import annotations
@@ -27,6 +29,9 @@ TEMPLATES = [
     ("mit", "Released under the MIT License"),
     ("mit", "This software is licensed under the MIT license"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("mit", "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute"),
+    ("mit", "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"),
     ("bsd", "Licensed under the BSD 3-Clause License"),
     ("bsd", "Use of this source code is governed by a BSD-style license"),
@@ -47,7 +52,33 @@ TEMPLATES = [
     ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
     ("cc0", "Released under CC0 1.0 Universal"),
     ("cc0", "has waived all copyright and related or neighboring rights to this work and dedicated it to the public domain"),
+    *(
+        (family, f"SPDX-License-Identifier: {name}")
+        for family, name in [
+            ("apache", "Apache-2.0"), ("mit", "MIT"), ("isc", "ISC"), ("bsd", "BSD-3-Clause"), ("gpl", "GPL-3.0-or-later"), ("lgpl", "LGPL-3.0-or-later"),
+            ("agpl", "AGPL-3.0-or-later"), ("mpl", "MPL-2.0"), ("cc-by", "CC-BY-4.0"), ("cc-by-sa", "CC-BY-SA-4.0"), ("cc-by-nc", "CC-BY-NC-4.0"), ("cc0", "CC0-1.0"),
+        ]
+    ),
 ]
+# Word pairs that name a family. A passage like a template that names one must do so too:
+# notices of other licences often differ in nothing else.
+NAMES = {
+    "apache": ["apache license", "identifier apache"],
+    "mit": ["mit license", "identifier mit"],
+    "isc": ["isc license", "identifier isc"],
+    "bsd": ["bsd 3", "bsd style", "bsd license"],
+    "gpl": ["gnu general", "gpl version", "identifier gpl"],
+    "lgpl": ["gnu lesser", "identifier lgpl"],
+    "agpl": ["gnu affero", "identifier agpl"],
+    "mpl": ["mozilla public", "identifier mpl"],
+    "cc-by": ["by 4", "attribution 4"],
+    "cc-by-sa": ["by sa", "attribution sharealike"],
+    "cc-by-nc": ["nc 4", "noncommercial 4"],
+    "cc0": ["cc 0"],
+}
+UNKNOWN = "unknown"
+# Different word pairs of templates that a notice of an unknown licence has at least.
+LEAST_PAIRS = 2
 # Share of a template's word pairs that a passage must have.
 CONFIRMED = 0.7
 # Documents whose paragraphs stand for text without a licence in training, about and at most twice so many, with characters of each.
@@ -69,6 +100,7 @@ def pairs(text: str) -> set[tuple[str, str]]:
 
 
 _TEMPLATE_PAIRS = [(family, pairs(text)) for family, text in TEMPLATES]
+_NAMES = {family: set().union(*map(pairs, names)) for family, names in NAMES.items()}
 _TEMPLATES_WITH: dict[tuple[str, str], list[int]] = {}
 for _k, (_, _own) in enumerate(_TEMPLATE_PAIRS):
     for _pair in _own:
@@ -122,8 +154,8 @@ class Model:
     slope: float = 1.0
     shift: float = 0.0
 
-    def judged(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The overlapping spans of all paragraphs: first word, end, and the calibrated probability of a notice."""
+    def judged(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The overlapping spans of all paragraphs: first word, end, likeliest family and the calibrated probability of a notice."""
         one, two, rows = hashed(data, starts)
         sums = np.concatenate([np.zeros((1, len(self.bias))), (self.weights[one] + self.weights[two]).cumsum(axis=0, dtype=np.float64)])
         sizes = np.diff(rows)
@@ -133,8 +165,9 @@ class Model:
         a = rows[owner] + nth * (SPAN // 2)
         b = np.minimum(a + SPAN, rows[owner + 1])
         score = sums[b] - sums[a] + self.bias
-        margin = self.slope * (score[:, 1:].max(axis=1) - score[:, 0]) + self.shift
-        return a, b, 1 / (1 + np.exp(-np.clip(margin, -50, 50)))
+        family = score[:, 1:].argmax(axis=1) + 1
+        margin = self.slope * (score[np.arange(len(score)), family] - score[:, 0]) + self.shift
+        return a, b, family, 1 / (1 + np.exp(-np.clip(margin, -50, 50)))
 
 
 def variants(rng: np.random.Generator, others: list[str]) -> list[tuple[str, str]]:
@@ -217,7 +250,9 @@ def passages(text: str) -> list[tuple[int, int, str]]:
                 if pair not in own:
                     own.add(pair)
                     last = at
-            if len(own) >= CONFIRMED * size:
+            family, template = _TEMPLATE_PAIRS[k]
+            named = template & _NAMES[family]
+            if len(own) >= CONFIRMED * size and (own & named or not named):
                 # Of equal shares the longer template says more, and the shorter passage has less beside it.
                 fits.append((-len(own) / size, -size, last - first, first, last + 1, k))
     taken = np.zeros(len(words), bool)
@@ -246,9 +281,9 @@ def notices_of(data: np.ndarray, offsets: np.ndarray, model: Model) -> list[list
     """The notices of each row of UTF-8 text."""
     line, paragraph, word = lines(data, offsets), paragraphs(data, offsets), word_starts(data, offsets)
     # Lines are also judged alone: a short notice stands out less among its neighbours.
-    first, end, probability = (np.concatenate(x) for x in zip(model.judged(data, line), model.judged(data, paragraph), strict=True))
+    first, end, family, probability = (np.concatenate(x) for x in zip(model.judged(data, line), model.judged(data, paragraph), strict=True))
     likely = (probability >= 0.5) & (end > first)
-    first, end, probability = first[likely], end[likely], probability[likely]
+    first, end, family, probability = first[likely], end[likely], family[likely], probability[likely]
     bounds = np.searchsorted(word, paragraph)
     own = np.searchsorted(bounds, first, "right") - 1
     # A notice may begin before a span and end behind it, but not outside its paragraph.
@@ -266,13 +301,30 @@ def notices_of(data: np.ndarray, offsets: np.ndarray, model: Model) -> list[list
         start = int(word[a])
         text = data[start : word[b]].tobytes().decode()
         judged = np.array(judged)
-        done = 0
-        for x, y, family in passages(text):
+        unmatched = np.ones(len(judged), bool)
+        done, here = 0, []
+        for x, y, name in passages(text):
             start, done = start + len(text[done:x].encode()), x
             stop = start + len(text[x:y].encode())
-            near = judged[(word[first[judged]] < stop) & (word[end[judged]] > start)]
-            if len(near):
-                found.append((start, stop, family, float(probability[near].max())))
+            near = (word[first[judged]] < stop) & (word[end[judged]] > start)
+            if near.any():
+                here.append((start, stop, name, float(probability[judged[near]].max())))
+                unmatched &= ~near
+        # Spans without a confirmed passage, overlapping ones as one notice.
+        rest = judged[unmatched]
+        rest = rest[np.argsort(first[rest], kind="stable")]
+        for together in np.split(rest, np.flatnonzero(first[rest][1:] >= np.maximum.accumulate(end[rest])[:-1]) + 1):
+            if len(together):
+                best = together[probability[together].argmax()]
+                start, stop = int(word[first[together[0]]]), int(word[end[together].max()])
+                name = model.families[family[best]]
+                own_pairs = pairs(data[start:stop].tobytes().decode())
+                if not own_pairs & _NAMES[name]:
+                    name = UNKNOWN
+                # A word repeated over and over can look like a notice, too.
+                if name != UNKNOWN or len(own_pairs & _TEMPLATES_WITH.keys()) >= LEAST_PAIRS:
+                    here.append((start, stop, name, float(probability[best])))
+        found += sorted(here)
     notices: list[list[dict]] = [[] for _ in offsets[1:]]
     before = 0
     for k, (start, stop, family, sure) in enumerate(found):
@@ -305,7 +357,7 @@ def licence_notices(docs: DataFrame) -> DataFrame:
     """Find the licence notices in each text of ``docs`` (doc_id, text; other columns are ignored).
 
     Returns one row per document: ``doc_id`` and ``notices``, an array of
-    ``family``, ``text`` (the lines that hold the notice, shared out between
+    ``family`` (``unknown`` for a likely notice of no known family), ``text`` (the lines that hold the notice, shared out between
     several on one line) and ``probability``, in the order of the text; empty
     for a null or empty text.
     Repeated rows are scanned each; an empty table gives an empty result.

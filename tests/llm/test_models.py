@@ -91,3 +91,16 @@ def test_wrapped_licences_and_several_on_a_line(spark):
     found = {r.doc_id: r.notices for r in licences.licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert {i: [n.family for n in own] for i, own in found.items()} == {1: ["mit"], 2: ["bsd"], 3: ["cc-by-nc", "mit"]}
     assert found[1][0].text.startswith("Permission is hereby") and found[2][0].text == BSD
+
+
+def test_notices_without_a_template(spark):
+    # Notices made up for the test, and the usual text of the ISC licence.
+    rows = [
+        (1, "SPDX-License-Identifier: MIT"),
+        (2, "Some story.\nLicensed under the Eclipse Public License, version 2.0\nThe end."),
+        (3, "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."),
+        (4, "SPDX-License-Identifier: Zlib"),
+        (5, "He sailed on with the general public behind him."),
+    ]
+    found = licences.licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: [n.family for n in r.notices] for r in found} == {1: ["mit"], 2: ["unknown"], 3: ["isc"], 4: ["unknown"], 5: []}
