@@ -65,7 +65,7 @@ def _written(chunk_bytes: int, date: str):
                     so_far.update(part)
                     ends = b"\r\n\r\n" if chunk == chunks - 1 else b""
                     rows.append((record, chunk, chunks, b"".join((b"" if chunk else head, part, ends)), so_far.hexdigest()))
-                    held += len(part)
+                    held += len(rows[-1][3])
                     if held > 4 * chunk_bytes or len(rows) >= 5000:
                         yield _batch(rows)
                         rows, held = [], 0
@@ -120,7 +120,10 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k, (chunk, total) in enumerate(zip(*chunks, strict=True)):
             data = memoryview(batch.column("data")[k].as_buffer())
             if chunk == 0:
-                start = bytes(data[:65536])
+                # A header is as long as its url.
+                size = 65536
+                while (start := bytes(data[:size])).count(b"\r\n\r\n") < 2 and size < len(data):
+                    size *= 4
                 head, _, start = start.partition(b"\r\n\r\n")
                 http = start.partition(b"\r\n\r\n")[0]
                 data = data[len(head) + len(http) + 8 :]

@@ -30,6 +30,14 @@ def test_archive_round_trip(spark, tmp_path):
     assert read_archive(spark.read.parquet(str(tmp_path / "none"))).isEmpty()
 
 
+def test_pages_with_very_long_urls(spark, tmp_path):
+    url = "data:text/plain," + "x" * 100_000
+    pages = spark.createDataFrame([(1, url, "a page"), (2, url * 5, "y" * 3000), (3, "http://example.com", None)], "page_id long, url string, html string")
+    write_archive(pages, str(tmp_path / "archive"), chunk_bytes=700)
+    found = read_archive(spark.read.parquet(str(tmp_path / "archive"))).collect()
+    assert {(r.page_id, r.payload_bytes) for r in found} == {(1, 6), (2, 3000), (3, 0)}
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(8)
     rows = [(i, rng.normal(size=40).round(1).tolist()) for i in range(300)]
