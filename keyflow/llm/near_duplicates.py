@@ -44,7 +44,8 @@ BLOCK = 2048
 # Up to so many cluster rows (16 bytes each) are broadcast to find their texts again.
 BROADCAST_ROWS = 1_000_000
 
-_PROBES = np.random.default_rng(7).integers(0, REGISTERS, (24, REGISTERS))
+# Each register's own order of all registers in which it looks for a value to borrow.
+_PROBES = np.random.default_rng(7).permuted(np.tile(np.arange(REGISTERS), (REGISTERS, 1)), axis=1).T
 
 
 def registers(sets: list[np.ndarray]) -> np.ndarray:
@@ -65,14 +66,19 @@ def registers(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def filled(sketches: np.ndarray) -> np.ndarray:
-    """The sketches with empty buckets borrowing from others, in the same order for all."""
+    """The sketches with empty buckets borrowing from others, in the same order for all.
+
+    Each register borrows independently of the others, so that also the bands
+    of sets with few shingles agree independently.
+    """
     out = sketches.copy()
+    rows = np.flatnonzero(sketches.any(axis=1))
     for probe in _PROBES:
-        if out.all():
-            return out
-        out = np.where(out == 0, sketches[:, probe], out)
-    rest = sketches.max(axis=1, keepdims=True)
-    return np.where(out == 0, rest, out)
+        rows = rows[(out[rows] == 0).any(axis=1)]
+        if not len(rows):
+            break
+        out[rows] = np.where(out[rows] == 0, sketches[rows][:, probe], out[rows])
+    return out
 
 
 def similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:

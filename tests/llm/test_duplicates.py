@@ -73,6 +73,15 @@ def test_chains_of_near_duplicates_without_a_common_centre(spark, no_docs):
     assert near.near_duplicate_groups(no_docs).isEmpty()
 
 
+def test_bands_of_short_near_copies_agree():
+    # Sets of 4 and 5 to 7 and 8 values, all but one in common.
+    rng = np.random.default_rng(5)
+    sets = [rng.integers(0, 1 << 64, 5 + k % 4, dtype=np.uint64) for k in range(8000)]
+    left, right = (near.filled(near.registers([np.sort(x[:n]) for x in sets])) for n in (-1, None))
+    same = (left == right)[:, : near.BANDS * near.BAND_ROWS].reshape(-1, near.BAND_ROWS, near.BANDS)
+    assert np.mean(~same.all(axis=1).any(axis=1)) < 0.0005
+
+
 def test_compressed_registers_estimate_similarity():
     rng = np.random.default_rng(2)
     for shared in (0, 2000, 4000):
