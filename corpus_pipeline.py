@@ -23,13 +23,13 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 def in_one_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a known language; those without letters or in no clear language go."""
-    found = document_languages(docs)
+    found = document_languages(docs, with_key=True)
     return without(docs, found.where((F.col("lang_pred") == "und") | (F.col("score") < LEAST_LANGUAGE_SCORE)))
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not predicted to be toxic."""
-    return without(docs, toxicity_scores(docs, table(spark, sf_dir, "labels")).where("predicted = 1"))
+    return without(docs, toxicity_scores(docs, table(spark, sf_dir, "labels"), with_key=True).where("predicted = 1"))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return without(docs, near_duplicate_groups(docs, shingle_words=5, percent=80).where("not kept"))
+    return without(docs, near_duplicate_groups(docs, shingle_words=5, percent=80, with_key=True).where("not kept"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -219,14 +219,14 @@ def _predicted(shared):
                 label = np.where(letters, names[share.argmax(axis=1)], "und")
                 score = np.where(letters, share.max(axis=1).clip(0, 1), 0.0)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("held_out"), pa.array(label, pa.string()), pa.array(score)],
-                    names=["doc_id", "held_out", "lang_pred", "score"],
+                    [part.column("doc_id"), part.column("held_out"), pa.array(label, pa.string()), pa.array(score), *part.columns[4:]],
+                    names=["doc_id", "held_out", "lang_pred", "score", *part.schema.names[4:]],
                 )
 
     return run
 
 
-def document_languages(docs: DataFrame) -> DataFrame:
+def document_languages(docs: DataFrame, with_key: bool = False) -> DataFrame:
     """Predict the language of each text of ``docs`` (doc_id, text, lang; other columns are ignored).
 
     Learns from a bounded sample of documents with a ``lang``, never from
@@ -234,16 +234,19 @@ def document_languages(docs: DataFrame) -> DataFrame:
     for texts that are null or have no letter) and ``score``, the mean
     probability of that language over the words. Without any labelled
     document every prediction is ``und``. Repeated rows are predicted each;
-    an empty table gives an empty result.
+    an empty table gives an empty result. ``with_key`` adds ``text_key``, the xxhash64 of the text, which
+    tells rows with the same doc_id apart.
     """
     model = train(docs)
+    key = [F.xxhash64("text").alias("text_key")] if with_key else []
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         held_out().alias("held_out"),
         "text",
         F.coalesce(F.col("text").rlike("\\p{L}"), F.lit(False)).alias("has_letter"),
+        *key,
     )
     if model is None:
-        return texts.select("doc_id", "held_out", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
+        return texts.select("doc_id", "held_out", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), *texts.columns[4:])
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return texts.mapInArrow(_predicted(shared), "doc_id long, held_out boolean, lang_pred string, score double")
+    return texts.mapInArrow(_predicted(shared), "doc_id long, held_out boolean, lang_pred string, score double" + ", text_key long" * with_key)

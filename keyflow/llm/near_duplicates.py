@@ -253,7 +253,7 @@ def _in_blocks(rows: DataFrame, sizes: DataFrame, column: str) -> DataFrame:
     return parts.repartition("cluster", "part").sortWithinPartitions("cluster", "part")
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, with_key: bool = False) -> DataFrame:
     """Group ``docs`` (doc_id, text; other columns are ignored) by near-duplicate texts.
 
     Two documents are linked when ``100 * intersection >= percent * union``
@@ -265,6 +265,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     nothing: each is its own component. Repeated rows are equal texts and
     come back as often as they went in; a null doc_id never names a
     component that has another id. An empty table gives an empty result.
+    ``with_key`` adds ``text_key``, the xxhash64 of the text, which
+    tells rows with the same doc_id apart.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     keyed = texts.withColumn("text_key", F.xxhash64("text"))
@@ -321,6 +323,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     )
     smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     labels = labelled.join(smallest, "component").select("node", "component_id")
-    alone = sketched.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    rest = sketched.where("n_shingles > 0").join(labels, "node").select("doc_id", "n_shingles", "component_id")
+    key = ["text_key"] if with_key else []
+    alone = sketched.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), *key)
+    rest = sketched.where("n_shingles > 0").join(labels, "node").select("doc_id", "n_shingles", "component_id", *key)
     return rest.union(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -33,6 +33,10 @@ def materialise(df: DataFrame, label: str) -> DataFrame:
 
 
 def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``gone``, a null one included."""
-    gone = materialise(gone.select(F.col("doc_id").alias("_gone")).distinct(), "gone")
-    return docs.join(gone, docs["doc_id"].cast("long").eqNullSafe(gone["_gone"]), "left_anti")
+    """``docs`` without the rows of ``gone`` (doc_id, text_key).
+
+    Rows may share an id or have none, so the hash of the text must match, too.
+    """
+    gone = materialise(gone.select(F.col("doc_id").alias("_gone"), F.col("text_key").alias("_key")).distinct(), "gone")
+    same = docs["doc_id"].cast("long").eqNullSafe(gone["_gone"]) & (F.xxhash64(docs["text"]) == gone["_key"])
+    return docs.join(gone, same, "left_anti")

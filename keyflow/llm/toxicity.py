@@ -247,14 +247,14 @@ def _scored(shared):
                 part = batch.slice(a, b - a)
                 score = shared.value.scores(part.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("held_out"), pa.array(score), pa.array((score >= 0.5).astype(np.int32))],
-                    names=["doc_id", "held_out", "score", "predicted"],
+                    [part.column("doc_id"), part.column("held_out"), pa.array(score), pa.array((score >= 0.5).astype(np.int32)), *part.columns[3:]],
+                    names=["doc_id", "held_out", "score", "predicted", *part.schema.names[3:]],
                 )
 
     return run
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, with_key: bool = False) -> DataFrame:
     """Score each text of ``docs`` (doc_id, text; other columns are ignored).
 
     Learns from a bounded sample of the documents that ``labels`` (doc_id,
@@ -262,11 +262,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on). A
     null or empty text has no terms and gets the lowest score. Without
     labels of both kinds every score is 0. Repeated rows are scored each; an
-    empty table gives an empty result.
+    empty table gives an empty result. ``with_key`` adds ``text_key``, the xxhash64 of the text, which
+    tells rows with the same doc_id apart.
     """
+    key = [F.xxhash64("text").alias("text_key")] if with_key else []
     model = train(docs, labels)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), held_out().alias("held_out"), "text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), held_out().alias("held_out"), "text", *key)
     if model is None:
-        return texts.select("doc_id", "held_out", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
+        return texts.select("doc_id", "held_out", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"), *texts.columns[3:])
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return texts.mapInArrow(_scored(shared), "doc_id long, held_out boolean, score double, predicted int")
+    return texts.mapInArrow(_scored(shared), "doc_id long, held_out boolean, score double, predicted int" + ", text_key long" * with_key)
