@@ -8,6 +8,8 @@ between quotation marks apart from the others.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +29,6 @@ LEAST_MISSPELLED = 5
 # Characters on both sides of a term in which quotation marks count.
 WINDOW = 40
 _QUOTES = [ord(c) for c in "\"“”„«»"]
-_PLAIN = 0x250
 _ONE_EDIT = 1
 
 
@@ -100,11 +101,10 @@ def build(terms: list[str]) -> Automaton:
                 waiting.append(after)
             row.append(number[after])
         rows[here] = row
-    letters = np.zeros(_PLAIN + 1, np.int64)
-    for cp in range(_PLAIN):
-        low = chr(cp).lower()
-        letters[cp] = alphabet.index(low) + 2 if low in alphabet else int(low.isalnum() or low in "@$")
-    letters[_PLAIN] = 1
+    # Every character: 0 parts words, 1 is in no term.
+    known = {c: k + 2 for k, c in enumerate(alphabet)}
+    every = map(chr, range(sys.maxunicode + 1))
+    letters = np.array([known.get(c.lower()) or int(unicodedata.category(c)[0] in "LMN" or c in "@$") for c in every], np.int16)
     codes = [np.array([x.get(i, 0) for i in range(len(number))], np.int64) for x in (at_end, at_once)]
     return Automaton(letters, np.array([rows[i] for i in range(len(number))], np.int64), *codes, terms)
 
@@ -123,10 +123,7 @@ def matches(texts: list[str | None], automaton: Automaton) -> tuple[np.ndarray,
 def _matches(texts: list[str], automaton: Automaton) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     points = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le"), np.uint32)
     firsts = np.cumsum([0, *(len(text) + 1 for text in texts)])
-    letter = automaton.letters[np.minimum(points, _PLAIN)]
-    # General and ideographic punctuation also part words.
-    high = np.flatnonzero(points >= 0x2000)
-    letter[high[(points[high] < 0x2070) | ((points[high] >= 0x3000) & (points[high] < 0x3040))]] = 0
+    letter = automaton.letters[points]
     inside = letter > 0
     at = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
     began, state = at, np.ones(len(at), np.int64)
@@ -216,7 +213,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Model | None:
     # SAMPLE bounds these ids to a few thousand.
     texts = docs.select("doc_id", "text").where("text is not null")
     sample = texts.join(F.broadcast(drawn[0].union(drawn[1])), F.col("doc_id") == F.col("_id"))
-    words = F.array_remove(F.split(F.lower("text"), "[^\\p{L}\\p{N}@$]+"), "")
+    words = F.array_remove(F.split(F.lower("text"), "[^\\p{L}\\p{M}\\p{N}@$]+"), "")
     runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("words") - 3, F.lit(1))), lambda i: F.xxhash64(F.slice("words", i, 4)))
     # Copies of one text, also with small changes, mostly share their least hashed run and count once.
     sample = sample.select("toxic", "text", words.alias("words")).withColumn("least", F.array_min(runs)).dropDuplicates(["least"])

@@ -46,6 +46,14 @@ def test_misspelled_terms_and_quotations():
     assert found == [(0, 0, False), (1, 1, False), (1, 1, False), (1, 1, False), (2, 2, False), (3, 4, False), (4, 0, True), (7, 0, False)]
 
 
+def test_terms_of_other_scripts():
+    # Words for a rascal or the like in Russian, Greek, Arabic, Vietnamese and Hindi.
+    terms = ["негодяй", "κάθαρμα", "محتال", "thằng*", "बदमाश"]
+    texts = ["Ты НЕГОДЯЙ!", "негодяи", "«κάθαρμα»", "يا محتال،", "Thằng kia", "बदमाश।", "хороший день"]
+    row, code, _ = toxicity.matches(texts, toxicity.build(terms))
+    assert sorted(zip(row.tolist(), code.tolist(), strict=True)) == [(0, 0), (1, 1), (2, 2), (3, 4), (4, 6), (5, 8)]
+
+
 def test_toxicity(spark, data_root, docs, no_docs):
     table, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     found = toxicity.toxicity_scores(table, labels).join(labels, "doc_id").where("held_out").collect()
