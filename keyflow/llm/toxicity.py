@@ -22,7 +22,7 @@ from keyflow.llm.words import slices, text_bytes
 
 # Training reads at most so many toxic and so many other documents.
 SAMPLE = (2500, 5000)
-# Terms in the lexicon at most; those in most toxic documents come first.
+# Terms in the lexicon at most, without the words beside their stems; those in most toxic documents come first.
 TERMS = 300
 # Shorter terms must be spelled right, and so must stems.
 LEAST_MISSPELLED = 5
@@ -168,6 +168,8 @@ def chosen_terms(rows: list[tuple[str, int]]) -> list[str]:
     """The lexicon from candidate terms and how many toxic documents have each.
 
     A stem stands for its words unless one of them explains nearly all of it.
+    Words long enough to be misspelled stay beside their stem, which must be
+    spelled right.
     """
     count = dict(rows)
     words = [t for t in count if not t.endswith("*")]
@@ -181,7 +183,9 @@ def chosen_terms(rows: list[tuple[str, int]]) -> list[str]:
         if best.get(stem, 0) < 0.8 * count[term] and not any(stem.startswith(s) for s in stems):
             stems.append(stem)
     kept = [w for w in words if not any(w.startswith(s) for s in stems)] + [s + "*" for s in stems]
-    return sorted(kept, key=lambda t: (-count[t], t))[:TERMS]
+    kept = sorted(kept, key=lambda t: (-count[t], t))[:TERMS]
+    chosen = tuple(t[:-1] for t in kept if t.endswith("*"))
+    return kept + sorted(w for w in words if len(w) >= LEAST_MISSPELLED and w.startswith(chosen))
 
 
 def fit(texts: list[str], toxic: np.ndarray, terms: list[str]) -> Model:

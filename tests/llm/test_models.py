@@ -46,6 +46,13 @@ def test_misspelled_terms_and_quotations():
     assert found == [(0, 0, False), (1, 1, False), (1, 1, False), (1, 1, False), (2, 2, False), (3, 4, False), (4, 0, True), (7, 0, False)]
 
 
+def test_misspelled_words_of_a_stem():
+    terms = toxicity.chosen_terms([("rasc*", 30), ("rascal", 10), ("rascals", 10), ("rascally", 10)])
+    row, code, _ = toxicity.matches(["rascality", "rqscals", "raascal", "rural"], toxicity.build(terms))
+    assert terms[0] == "rasc*" and set(row.tolist()) == {0, 1, 2}
+    assert (code[row == 0] == 0).all()
+
+
 def test_terms_of_other_scripts():
     # Words for a rascal or the like in Russian, Greek, Arabic, Vietnamese and Hindi.
     terms = ["негодяй", "κάθαρμα", "محتال", "thằng*", "बदमाश"]
