@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from keyflow.llm.chunked_encoding import encoding_digests
@@ -35,9 +39,22 @@ def equal_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exact_duplicates(table(spark, sf_dir, "documents"))
 
 
+def _digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pieces with the CRC-32 of their ids, as little-endian 32-bit integers, in place of the ids."""
+    for batch in batches:
+        ids = batch.column("ids")
+        data, ends = ids.flatten().to_numpy(), ids.value_lengths().to_numpy().cumsum().tolist()
+        crcs = pa.array([zlib.crc32(data[a:b]) for a, b in zip([0, *ends][:-1], ends, strict=True)], pa.int64())
+        names = ["ids_crc32" if c == "ids" else c for c in batch.schema.names]
+        yield pa.RecordBatch.from_arrays([crcs if c == "ids_crc32" else batch.column(c) for c in names], names=names)
+
+
 def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents packed into sequences of 1024 tokens."""
-    return packed_documents(table(spark, sf_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+    """All documents packed into sequences of 1024 tokens, with digests of the pieces' ids."""
+    packed = packed_documents(table(spark, sf_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+    return packed.mapInArrow(
+        _digested, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+    )
 
 
 def encode_and_decode(spark: SparkSession, sf_dir: str) -> DataFrame:

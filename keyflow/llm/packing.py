@@ -10,7 +10,6 @@ numbered by length on Spark and look up their place.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,7 @@ from keyflow.llm.encoder import encoder
 from keyflow.llm.tables import materialise
 from keyflow.llm.words import slices, text_bytes
 
-_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
+_PIECES = "doc_id long, piece int, start long, length long, ids array<int>, task int, nth long"
 
 
 def best_two_fit(counts: dict[int, int], room: int) -> list[tuple[int, list[int]]]:
@@ -76,20 +75,23 @@ def _encoded(path: str, room: int, end: int):
         for batch in batches:
             _, offsets = text_bytes(batch.column("text"))
             for a, b in slices(offsets):
-                rows = []
+                rows, every = [], []
                 coded = encoder(path).encode(batch.column("text")[a:b].to_pylist())
                 for doc_id, ids in zip(batch.column("doc_id")[a:b].to_pylist(), coded, strict=True):
                     ids += last
+                    every.append(ids)
                     n = len(ids) // 4
                     cut = n % room or room
                     for piece, (x, y) in enumerate(zip([0, *range(cut, n, room)], range(cut, n + 1, room), strict=True)):
-                        rows.append((doc_id, piece, x, y - x, zlib.crc32(ids[4 * x : 4 * y]), task, int(seen[y - x])))
+                        rows.append((doc_id, piece, x, y - x, task, int(seen[y - x])))
                         seen[y - x] += 1
-                names = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth"]
-                types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names
-                )
+                types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+                # The pieces in order are the ids of all documents in order.
+                bounds = np.append(0, columns[3].to_numpy().cumsum()).astype(np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(every), np.int32)))
+                names = ["doc_id", "piece", "start", "length", "ids", "task", "nth"]
+                yield pa.RecordBatch.from_arrays([*columns[:4], ids, *columns[4:]], names=names)
 
     return run
 
@@ -101,7 +103,7 @@ def packed_documents(docs: DataFrame, tokenizer: str, room: int = 1024, end: int
     a null or empty text is the end id alone. Longer ones are cut into full
     pieces, of which the first may be shorter. Returns one row per piece:
     ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document before
-    it), ``length``, ``ids_crc32``, ``sequence_id`` and ``offset`` (its
+    it), ``length``, ``ids``, ``sequence_id`` and ``offset`` (its
     place there, gapless from 0). Repeated rows are packed as often as they
     occur. An empty table gives an empty result.
     """
@@ -143,9 +145,10 @@ def packed_documents(docs: DataFrame, tokenizer: str, room: int = 1024, end: int
                 [*(batch.column(c) for c in kept), pa.array(sequence), pa.array(offset)], names=[*kept, "sequence_id", "offset"]
             )
 
-    numbered = pieces.join(firsts, ["length", "task"]).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("first") + F.col("nth")).alias("number")
+    # At most ``room`` rows for each task, so that the ids are not shuffled.
+    numbered = pieces.join(F.broadcast(firsts), ["length", "task"]).select(
+        "doc_id", "piece", "start", "length", "ids", (F.col("first") + F.col("nth")).alias("number")
     )
     return numbered.mapInArrow(
-        placed, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+        placed, "doc_id long, piece int, start long, length long, ids array<int>, sequence_id long, offset long"
     )

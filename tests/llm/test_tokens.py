@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from conftest_rows import ROWS, rows_of
+from keyflow.llm import jobs
 from keyflow.llm.chunked_encoding import ChunkEncoder, encoding_digests
 from keyflow.llm.encoder import Encoder, tokenizer_path
 from keyflow.llm.packing import best_two_fit, packed_documents
@@ -75,7 +76,8 @@ def test_token_files(spark, docs, no_docs, tmp_path):
 def test_packing(docs, no_docs):
     path = tokenizer_path("byte_bpe_50k.json")
     rows = packed_documents(docs, path, room=64).collect()
-    sizes = [len(ids) + 1 for ids in whole("byte_bpe_50k.json", [t for _, t in ROWS])]
+    coded = whole("byte_bpe_50k.json", [t for _, t in ROWS])
+    sizes = [len(ids) + 1 for ids in coded]
     assert sum(r.length for r in rows) == sum(sizes)
     assert len(rows) == sum(-(-n // 64) for n in sizes)
     for _, own in groupby(sorted(rows, key=lambda r: (r.sequence_id, r.offset)), key=lambda r: r.sequence_id):
@@ -84,9 +86,21 @@ def test_packing(docs, no_docs):
             assert r.offset == at
             at += r.length
         assert at <= 64
+    assert all(len(r.ids) == r.length for r in rows)
+    long = [n for r in sorted(rows, key=lambda r: r.piece) if r.doc_id == 11 for n in r.ids]
+    assert long == [*coded[[i for i, _ in ROWS].index(11)].tolist(), 2]
     assert packed_documents(no_docs, path).isEmpty()
 
 
+def test_digests_of_packed_ids(spark, sf0001):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(os.path.join(sf0001, "documents.parquet")).collect()}
+    rows = [r for r in jobs.pack_documents(spark, sf0001).collect() if r.doc_id in list(texts)[:20]]
+    coded = dict(zip(texts, whole("byte_bpe_50k.json", list(texts.values())), strict=True))
+    for r in rows:
+        ids = np.append(coded[r.doc_id], 2).astype(np.uint32)[r.start : r.start + r.length]
+        assert r.ids_crc32 == zlib.crc32(ids.tobytes())
+
+
 def test_two_pieces_replace_the_smallest():
     # Greedy filling gives 6 + 3; 2 + 2 closes the gap that the 3 leaves.
     patterns = best_two_fit({6: 1, 3: 1, 2: 2}, 10)
