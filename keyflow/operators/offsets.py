@@ -53,3 +53,32 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
         *PARTITION_KEY, "next_offset", "end_offset", F.col("pending").cast("bigint").alias("pending"),
         (F.col("end_offset") - F.coalesce(F.col("next_offset"), F.col("_first"))).alias("offset_lag"),
     )
+
+
+def first_kept_offsets(messages: DataFrame, days: int) -> DataFrame:
+    """Per partition: first_kept, the first offset that a topic keeping ``days`` days still has.
+
+    The days count back from the topic's latest message. A log expires from
+    its start, so whatever follows the first message young enough is kept,
+    late stamps included. Null when all of a partition has expired.
+    """
+    latest = messages.agg(F.max("timestamp").alias("_latest"))
+    young = F.col("timestamp") >= F.col("_latest") - F.expr(f"INTERVAL {int(days)} DAYS")
+    # The latest time is one row.
+    dated = messages.select(*PARTITION_KEY, "offset", "timestamp").join(F.broadcast(latest))
+    return dated.groupBy(*PARTITION_KEY).agg(F.min(F.when(young, F.col("offset"))).alias("first_kept"))
+
+
+def retention_gap(messages: DataFrame, commits: DataFrame, days: int) -> DataFrame:
+    """Per partition: next_offset, first_kept_offset, and how many pending messages are lost and kept."""
+    resume = broadcast_if_small(resume_points(commits))
+    kept = broadcast_if_small(first_kept_offsets(messages, days))
+    placed = messages.select(*PARTITION_KEY, "offset").join(resume, PARTITION_KEY, "left").join(kept, PARTITION_KEY)
+    pending = F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
+    has = F.coalesce(F.col("offset") >= F.col("first_kept"), F.lit(False))
+    return placed.groupBy(*PARTITION_KEY).agg(
+        F.first("next_offset", ignorenulls=True).alias("next_offset"),
+        F.first("first_kept", ignorenulls=True).alias("first_kept_offset"),
+        F.count_if(pending & ~has).alias("lost_messages"),
+        F.count_if(pending & has).alias("appended_messages"),
+    )

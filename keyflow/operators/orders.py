@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from keyflow.functions.json_text import STRICT_JSON
 from keyflow.functions.text import raw_text
-from keyflow.schemas import HEADER_FIELDS, ITEM_FIELDS, ORDER_LINE_COLUMNS, ORDER_SCHEMA
+from keyflow.schemas import HEADER_FIELDS, ITEM_FIELDS, ITEM_SCHEMA, ORDER_LINE_COLUMNS, ORDER_SCHEMA
 
 
 def parse_order(text: Column | str, schema: StructType | str = ORDER_SCHEMA,
@@ -31,6 +31,27 @@ def parse_order(text: Column | str, schema: StructType | str = ORDER_SCHEMA,
     return F.from_json(raw_text(col), schema, {**STRICT_JSON, **(options or {})})
 
 
+def item_texts(text: Column | str) -> Column:
+    """The JSON text of each element of ``line_items``, null for one that is not an object."""
+    raw = raw_text(text)
+    texts = F.from_json(raw, "line_items array<string>", STRICT_JSON).getField("line_items")
+    # A string that spells an object has the same text as that object; its kind tells them apart.
+    kinds = F.from_json(raw, "line_items array<variant>", STRICT_JSON).getField("line_items")
+    is_object = F.coalesce(F.transform(kinds, lambda v: F.schema_of_variant(v).startswith("OBJECT")),
+                           F.transform(texts, lambda t: t.startswith("{")))
+    return F.zip_with(texts, is_object, lambda t, known: F.when(known, t))
+
+
+def order_items(order: Column, text: Column | str) -> Column:
+    """The items of a parsed order, each on its own where one of another JSON type spoiled the array.
+
+    The typed parse gives up a whole array for one element that is not an
+    object. Only such bodies, and those without an array, are read again.
+    """
+    each = F.transform(item_texts(text), lambda t: F.from_json(t, ITEM_SCHEMA, STRICT_JSON))
+    return F.coalesce(order.getField("line_items"), each)
+
+
 def parse_payload(df: DataFrame, column: str = "value", schema: StructType | str = ORDER_SCHEMA,
                   options: Mapping[str, str] | None = None) -> DataFrame:
     """Replace the body column with its parsed struct; other columns are kept.
@@ -91,12 +112,12 @@ def flatten_orders(messages: DataFrame, value: str = "value", keep: Iterable[str
     """
     keep = list(keep)
     if parsed is None:
-        with_order = messages.select(*keep, parse_order(value, options=options).alias("order"))
+        with_order = messages.select(*keep, F.col(value).alias("_text"), parse_order(value, options=options).alias("order"))
     else:
         # The body was parsed already (a struct column of the order schema); reuse it.
-        with_order = messages.select(*keep, F.col(parsed).alias("order"))
+        with_order = messages.select(*keep, F.col(value).alias("_text"), F.col(parsed).alias("order"))
     lifted = with_order.select(*keep, *[F.col("order").getField(f).alias(f) for f in HEADER_FIELDS],
-                               F.col("order.line_items").alias("_items"))
+                               order_items(F.col("order"), "_text").alias("_items"))
     pos = position or "_pos"
     rows = lifted.select(*keep, *HEADER_FIELDS, F.posexplode_outer("_items").alias(pos, "_item")).where(
         F.col(pos).isNotNull())

@@ -20,6 +20,24 @@ def messages_per_key(messages: DataFrame) -> DataFrame:
     )
 
 
+def partition_balance(messages: DataFrame) -> DataFrame:
+    """Messages, bytes of keys and values, and the most frequent key of each topic partition.
+
+    Of equally frequent keys the smallest in UTF-8 byte order is named; null
+    keys count as messages but not as a key. Everything comes from counts
+    per partition and key, combined where the messages are read.
+    """
+    size = F.coalesce(F.octet_length("key"), F.lit(0)) + F.coalesce(F.octet_length("value"), F.lit(0))
+    keys = messages.groupBy("topic", "partition", decode_utf8("key").alias("key")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(size.cast("bigint")).alias("bytes"))
+    hottest = F.min(F.when(F.col("key").isNotNull(), F.struct((-F.col("n")).alias("less"), "key")))
+    found = keys.groupBy("topic", "partition").agg(
+        F.sum("n").alias("messages"), F.sum("bytes").alias("bytes"), hottest.alias("hottest"))
+    count = F.coalesce(-F.col("hottest.less"), F.lit(0)).cast("bigint")
+    return found.select("topic", "partition", "messages", "bytes", F.col("hottest.key").alias("hottest_key"),
+                        count.alias("hottest_messages"), (count / F.col("messages")).alias("hottest_share"))
+
+
 def duplicate_deliveries(messages: DataFrame) -> DataFrame:
     """Messages delivered more than once: same topic, partition, key, value and producer time.
 

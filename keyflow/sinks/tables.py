@@ -158,14 +158,10 @@ def table_detail_row(spark: SparkSession, name: str) -> dict:
     info = describe(spark, name)
     props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
     created = _created_at(info, props)
-    # Spark lists URIs but reads paths.
-    files = [unquote(f) for f in spark.table(name).inputFiles()]
-    n_files, size, newest = 0, 0, None
-    if files:
-        stats = spark.read.format("binaryFile").load(list(files)).agg(
-            F.count(F.lit(1)).alias("n"), F.sum("length").alias("size"), F.max("modificationTime").alias("newest")
-        ).collect()[0]
-        n_files, size, newest = int(stats.n), int(stats.size or 0), stats.newest
+    # For a streamed table Spark lists the files that its log names.
+    stats = spark.read.format("binaryFile").load(unquote(info["Location"])).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("length").alias("size"), F.max("modificationTime").alias("newest")).first()
+    n_files, size, newest = int(stats.n), int(stats.size or 0), stats.newest
     known = [t for t in (newest, created) if t is not None]
     last = max(known) if known else None
     partition_columns = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 from typing import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +29,6 @@ from keyflow.schemas import LINEAGE_LINE_SCHEMA, ORDER_LINE_SCHEMA, POSITION_COL
 from keyflow.sinks.tables import (
     FILE_FORMATS,
     TableGuardError,
-    append_table,
     create_empty_table,
     describe,
     stream_log_entries,
@@ -36,13 +36,8 @@ from keyflow.sinks.tables import (
 )
 from keyflow.sources.landing import number_text_lines, qualified_path, read_landing_lines, text_lines
 from keyflow.sources.topic import TopicSource, read_messages
-from keyflow.storage import path_exists, read_small_file, write_small_file
-
-
-def checkpoint_stream(spark: SparkSession, checkpoint: str) -> str | None:
-    """The id that Spark gave the stream of this checkpoint; None for a new one."""
-    path = f"{checkpoint}/metadata"
-    return json.loads(read_small_file(spark, path))["id"] if path_exists(spark, path) else None
+from keyflow.storage import checkpoint_stream, path_exists, read_small_file, write_small_file
+from keyflow.streaming.merged import mergeable_order_lines
 
 
 def _stream_file(spark: SparkSession, name: str) -> str | None:
@@ -124,62 +119,59 @@ class MissingInputFile(RuntimeError):
     """A landing file the stream had admitted was gone when its micro-batch read it."""
 
 
+def admitted_files(spark: SparkSession, checkpoint: str, batch_id: int) -> list[str]:
+    """The files that the file source of a stream admitted to a micro-batch, from its checkpoint."""
+    offset = json.loads(read_small_file(spark, f"{checkpoint}/offsets/{batch_id}").splitlines()[-1])["logOffset"]
+    log = f"{checkpoint}/sources/0/{offset}"
+    entries = read_small_file(spark, log if path_exists(spark, log) else f"{log}.compact").splitlines()[1:]
+    return [e["path"] for e in map(json.loads, entries) if e["batchId"] == offset]
+
+
 def start_landing_ingest(spark: SparkSession, landing_root: str, table: str, checkpoint: str,
-                         format: str = "parquet", glob: str | None = None,
+                         glob: str | None = None,
                          max_files_per_batch: int | None = None, tolerate_missing: bool = False,
                          fail_on_missing: bool = False, query_name: str | None = None,
-                         trigger: Mapping[str, object] | None = None, splittable: bool = False) -> StreamingQuery:
+                         trigger: Mapping[str, object] | None = None, splittable: bool = True) -> StreamingQuery:
     """Ingest landing files straight into the order-line table, without a topic.
 
     Each line takes the place of a message body. The checkpoint records the
-    files read, so a restart neither repeats nor skips a file.
+    files read, so a restart neither repeats nor skips a file; a micro-batch
+    that runs again replaces its rows. The table can be merged like that of
+    :func:`keyflow.streaming.merged.start_mergeable_ingest`.
 
     A file can vanish between the listing that admits it and the read.
     ``tolerate_missing`` skips it. Spark's file source also drops a file
     that vanished before its batch was planned, without an error, so
     ``fail_on_missing`` admits one file per micro-batch and fails the query
-    on a batch that read no file. ``splittable`` reads files in byte ranges
-    and restores a dropped byte-order mark per micro-batch (see
-    :mod:`keyflow.sources.landing`). Both modes append through
-    ``foreachBatch``; a marker per appended batch makes a replayed batch a
-    no-op, so rows repeat only if the query dies between an append and its
-    marker.
+    on a batch that read nothing from a file that is gone. Large files are
+    read in byte ranges by many tasks; without ``splittable`` one task reads a
+    whole file, which is cheaper for small ones (see
+    :mod:`keyflow.sources.landing`).
     """
-    create_empty_table(spark, table, ORDER_LINE_SCHEMA, format)
-    if fail_on_missing or splittable:
-        one_per_batch = 1 if fail_on_missing else max_files_per_batch
-        if splittable:
-            qroot = qualified_path(spark, landing_root)
-            lines = text_lines(spark, landing_root, streaming=True, glob=glob, max_files_per_batch=one_per_batch,
-                               tolerate_missing=tolerate_missing)
-        else:
-            lines = read_landing_lines(spark, landing_root, streaming=True, glob=glob,
-                                       max_files_per_batch=one_per_batch, tolerate_missing=tolerate_missing)
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            # A replayed batch whose rows were already appended is skipped: the marker is
-            # written right after the append, so only a crash between the two repeats rows.
-            marker = f"{checkpoint}/appended/{int(batch_id)}"
-            if path_exists(spark, marker):
-                return
-            batch.persist()
-            try:
-                if fail_on_missing and batch.limit(1).count() == 0:
-                    raise MissingInputFile(f"micro-batch {batch_id} admitted a landing file that could not be read")
-                numbered = number_text_lines(batch, qroot) if splittable else batch
-                append_table(order_lines(numbered.select(numbered["line"].alias("value"))), table)
-                write_small_file(spark, marker, "")
-            finally:
-                batch.unpersist()
-
-        writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-        if query_name:
-            writer = writer.queryName(query_name)
-        return _apply_trigger(writer, trigger).start()
-    lines = read_landing_lines(spark, landing_root, streaming=True, glob=glob,
-                               max_files_per_batch=max_files_per_batch, tolerate_missing=tolerate_missing)
-    rows = order_lines(lines.select(lines["line"].alias("value")))
-    return stream_to_table(rows, table, checkpoint, format, query_name, trigger)
+    target = mergeable_order_lines(table)
+    target.create(spark)
+    options = {"glob": glob, "max_files_per_batch": 1 if fail_on_missing else max_files_per_batch,
+               "tolerate_missing": tolerate_missing}
+    qroot = qualified_path(spark, landing_root)
+    read = text_lines if splittable else read_landing_lines
+    lines = read(spark, landing_root, streaming=True, **options)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            if fail_on_missing and batch.isEmpty():
+                gone = [f for f in admitted_files(spark, checkpoint, batch_id) if not path_exists(spark, unquote(f))]
+                if gone:
+                    raise MissingInputFile(f"micro-batch {batch_id} could not read {', '.join(gone)}")
+            numbered = number_text_lines(batch, qroot) if splittable else batch
+            target.write(spark, order_lines(numbered.select(numbered["line"].alias("value"))), checkpoint, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    if query_name:
+        writer = writer.queryName(query_name)
+    return _apply_trigger(writer, trigger).start()
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 from pyspark.sql import SparkSession
@@ -18,3 +19,11 @@ def envelopes(spark: SparkSession, bodies, keys=None, topic="orders", partition=
         key = key.encode("utf-8") if isinstance(key, str) else key
         rows.append((key, value, topic, partition, i, None, 0))
     return spark.createDataFrame(rows, ENVELOPE_SCHEMA)
+
+
+def body_parses(plan: str) -> int:
+    """JSON parses that every body goes through.
+
+    Parses of single items are left out: they run only for bodies of which the typed parse gave no items.
+    """
+    return len(re.findall(r"from_json\(StructField\((?!line_items,ArrayType|order_item_id)", plan))

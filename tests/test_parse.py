@@ -5,7 +5,7 @@ import json
 import pytest
 
 import brute_force_rules as R
-from helpers import envelopes, multiset
+from helpers import body_parses, envelopes, multiset
 from keyflow.operators.orders import explode_items, flatten_items, lift_fields, order_lines, parse_payload, sql_stage
 from keyflow.operators.envelope import decode_envelope
 from keyflow.schemas import ORDER_LINE_COLUMNS
@@ -135,4 +135,4 @@ def test_flatten_plan_is_one_stage_one_parse(spark, sf0001):
     plan = order_lines(scan)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("from_json") == 1
+    assert body_parses(plan) == 1

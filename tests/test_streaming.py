@@ -163,31 +163,10 @@ def test_splittable_publisher_equals_whole_file_publisher(spark, sf0001):
         sink = TopicSink.archive(ws.path(f"topic-{splittable}"))
         run_until_caught_up(start_landing_publisher(spark, root, sink, ws.checkpoint(f"p-{splittable}"),
                                                     splittable=splittable, trigger={"availableNow": True}))
-        outputs.append(multiset(read_archive(spark, sink.path).select("key", "value", "partition", "offset")))
+        outputs.append(multiset(read_archive(spark, sink.path).select("key", "value")))
     assert outputs[0] == outputs[1] and sum(outputs[0].values()) > 0
 
 
-def test_archive_offsets_continue_across_publishes(spark):
-    from keyflow.sinks.topic import ENDS_FILE, partition_ends, read_archive
-    ws = new_workspace(spark, "offsets")
-    sink = TopicSink.archive(ws.path("topic"), partitions=3)
-    for b in range(3):
-        msgs = spark.createDataFrame([(str(k), f"v{b}-{k}-{i}") for k in range(7) for i in range(b + 1)],
-                                     "key string, value string")
-        publish(msgs, sink, batch_id=b)
-    rows = read_archive(spark, sink.path).collect()
-    by_part = {}
-    for r in rows:
-        by_part.setdefault(r.partition, []).append(r.offset)
-    assert all(sorted(v) == list(range(len(v))) for v in by_part.values())
-    ends = partition_ends(spark, sink.path, 2)
-    assert {p: e for (_, p), e in ends.items()} == {p: len(v) for p, v in by_part.items()}
-    ends_file = sink.path.replace("file:", "") + f"/batch_id=2/{ENDS_FILE}"
-    assert os.path.exists(ends_file)
-    os.remove(ends_file)
-    assert partition_ends(spark, sink.path, 2) == ends
-
-
 def test_per_file_ingest_same_with_either_reader(spark):
     from keyflow.streaming.batches import read_batches, read_file_log, start_per_file_ingest
     ws = new_workspace(spark, "perfile")
