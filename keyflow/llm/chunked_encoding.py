@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.encoder import Encoder, encoder, pieces_of
+from keyflow.llm.encoder import SPECIAL, Encoder, encoder, pieces_of
 from keyflow.llm.words import slices, text_bytes
 
 # A chunk has about 2 ** 8 bytes: its last 16 decide where it ends.
@@ -51,7 +51,7 @@ class ChunkEncoder:
         for own in split:
             inside += own[1:-1]
             ends.append(len(inside))
-        ids = self.pieces.ids_of(inside)
+        ids = self.pieces.encode(inside)
         for chunk, own, a, b in zip(chunks, split, ends[:-1], ends[1:], strict=True):
             self.known[chunk] = (own[0], b"".join(ids[a:b]), own[-1]) if len(own) > 1 else (own[0] if own else "", None, "")
 
@@ -85,6 +85,11 @@ class ChunkEncoder:
             for k, inside in enumerate(insides, start + 1):
                 parts += (inside, repaired[k])
             out.append(b"".join(parts))
+        # A special token also decides what happens to the white space before it, across any join.
+        special = [k for k, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True))
+                   if whole.find(SPECIAL, a, b) >= 0]
+        for k, ids in zip(special, self.pieces.encode([whole[offsets[k] : offsets[k + 1]].decode() for k in special]), strict=True):
+            out[k] = ids
         return out
 
 

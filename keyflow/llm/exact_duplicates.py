@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.tables import materialise
+from keyflow.llm.tables import broadcast_if_few, materialise
 
 # Bits a row sets, and filter bits for each row up to MOST_BITS (64 MB). A table of more than
 # MOST_BITS / BITS_A_ROW rows gives more false alarms, which cost shuffling, never a wrong result.
@@ -104,11 +104,11 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     def same(rows: DataFrame):
         return docs["doc_id"].cast("long").eqNullSafe(rows["_id"]) & (digest == rows["_text"])
 
-    gone = found.where("not kept").select(*ids).distinct()
-    left = docs.join(gone, same(gone), "left_anti")
+    gone = materialise(found.where("not kept").select(*ids).distinct(), "gone")
+    left = docs.join(broadcast_if_few(gone), same(gone), "left_anti")
     # The row that stays may itself be there several times.
     twins = materialise(found.where("kept").groupBy(*ids).agg(F.count("*").alias("n")).where("n > 1"), "twins")
     if twins.isEmpty():
         return left
-    again = left.join(twins, same(twins), "left_semi")
-    return left.join(twins, same(twins), "left_anti").union(again.dropDuplicates(["doc_id", "text"]))
+    again = left.join(broadcast_if_few(twins), same(twins), "left_semi")
+    return left.join(broadcast_if_few(twins), same(twins), "left_anti").union(again.dropDuplicates(["doc_id", "text"]))

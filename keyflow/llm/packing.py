@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm.encoder import encoder
-from keyflow.llm.tables import materialise
+from keyflow.llm.tables import broadcast_if_few, materialise
 from keyflow.llm.words import slices, text_bytes
 
 _PIECES = "doc_id long, piece int, start long, length long, ids array<int>, task int, nth long"
@@ -67,31 +67,43 @@ def best_two_fit(counts: dict[int, int], room: int) -> list[tuple[int, list[int]
         patterns.append((more + 1, lengths))
 
 
+def numbered(length: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """How many pieces of the same length came before each; ``seen`` counts those of earlier calls and is updated."""
+    order = np.argsort(length, kind="stable")
+    own = length[order]
+    first = np.searchsorted(own, own)
+    out = np.empty(len(length), np.int64)
+    out[order] = np.arange(len(length)) - first + seen[own]
+    seen += np.bincount(length, minlength=len(seen))
+    return out
+
+
 def _encoded(path: str, room: int, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         seen = np.zeros(room + 1, np.int64)
-        last = np.uint32(end).tobytes()
         for batch in batches:
-            _, offsets = text_bytes(batch.column("text"))
+            data, offsets = text_bytes(batch.column("text"))
             for a, b in slices(offsets):
-                rows, every = [], []
-                coded = encoder(path).encode(batch.column("text")[a:b].to_pylist())
-                for doc_id, ids in zip(batch.column("doc_id")[a:b].to_pylist(), coded, strict=True):
-                    ids += last
-                    every.append(ids)
-                    n = len(ids) // 4
-                    cut = n % room or room
-                    for piece, (x, y) in enumerate(zip([0, *range(cut, n, room)], range(cut, n + 1, room), strict=True)):
-                        rows.append((doc_id, piece, x, y - x, task, int(seen[y - x])))
-                        seen[y - x] += 1
-                types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+                ids, counts = encoder(path).encode_bytes(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
                 # The pieces in order are the ids of all documents in order.
-                bounds = np.append(0, columns[3].to_numpy().cumsum()).astype(np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(every), np.int32)))
-                names = ["doc_id", "piece", "start", "length", "ids", "task", "nth"]
-                yield pa.RecordBatch.from_arrays([*columns[:4], ids, *columns[4:]], names=names)
+                ids = np.insert(ids, np.cumsum(counts), end).astype(np.int32)
+                sizes = counts + 1
+                pieces = -(-sizes // room)
+                doc = np.repeat(np.arange(b - a), pieces)
+                piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                # All pieces are full but the first, which takes the rest.
+                first = sizes - (pieces - 1) * room
+                length = np.where(piece == 0, first[doc], room)
+                start = np.where(piece == 0, 0, first[doc] + (piece - 1) * room)
+                nth = numbered(length, seen)
+                bounds = pa.array(np.append(0, np.cumsum(length)).astype(np.int32))
+                columns = [
+                    batch.column("doc_id")[a:b].take(pa.array(doc)), pa.array(piece, pa.int32()), pa.array(start),
+                    pa.array(length), pa.ListArray.from_arrays(bounds, pa.array(ids)),
+                    pa.array(np.full(len(doc), task), pa.int32()), pa.array(nth),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "start", "length", "ids", "task", "nth"])
 
     return run
 
@@ -145,10 +157,10 @@ def packed_documents(docs: DataFrame, tokenizer: str, room: int = 1024, end: int
                 [*(batch.column(c) for c in kept), pa.array(sequence), pa.array(offset)], names=[*kept, "sequence_id", "offset"]
             )
 
-    # At most ``room`` rows for each task, so that the ids are not shuffled.
-    numbered = pieces.join(F.broadcast(firsts), ["length", "task"]).select(
+    # At most ``room`` rows for each task: while they are few enough, the ids are not shuffled.
+    found = pieces.join(broadcast_if_few(firsts), ["length", "task"]).select(
         "doc_id", "piece", "start", "length", "ids", (F.col("first") + F.col("nth")).alias("number")
     )
-    return numbered.mapInArrow(
+    return found.mapInArrow(
         placed, "doc_id long, piece int, start long, length long, ids array<int>, sequence_id long, offset long"
     )

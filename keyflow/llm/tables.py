@@ -32,6 +32,18 @@ def materialise(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+# Rows of a few numbers that every executor can hold: about 200 MB.
+FEW_ROWS = 2_000_000
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """``rows``, of a written table with a few numbers in each, marked for broadcast if they are at most FEW_ROWS.
+
+    Otherwise they stay unmarked, and Spark joins them by a shuffle.
+    """
+    return F.broadcast(rows) if rows.count() <= FEW_ROWS else rows
+
+
 def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
     """``docs`` without the rows of ``gone`` (doc_id, text_key).
 
@@ -39,4 +51,4 @@ def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
     """
     gone = materialise(gone.select(F.col("doc_id").alias("_gone"), F.col("text_key").alias("_key")).distinct(), "gone")
     same = docs["doc_id"].cast("long").eqNullSafe(gone["_gone"]) & (F.xxhash64(docs["text"]) == gone["_key"])
-    return docs.join(gone, same, "left_anti")
+    return docs.join(broadcast_if_few(gone), same, "left_anti")

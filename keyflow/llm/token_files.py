@@ -90,13 +90,12 @@ def unpack(words: np.ndarray, n: int) -> np.ndarray:
 def _blocks(path: str, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, block, before = TaskContext.get().partitionId(), 0, 0
-        last = np.uint32(end).tobytes()
         for batch in batches:
-            _, offsets = text_bytes(batch.column("text"))
+            data, offsets = text_bytes(batch.column("text"))
             for a, b in slices(offsets, 1 << 20):
-                coded = encoder(path).encode(batch.column("text")[a:b].to_pylist())
-                ends = np.cumsum([len(x) // 4 + 1 for x in coded])
-                ids = np.frombuffer(last.join([*coded, b""]), np.uint32).astype(np.uint64)
+                ids, counts = encoder(path).encode_bytes(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+                ids = np.insert(ids.astype(np.uint64), np.cumsum(counts), end)
+                ends = np.cumsum(counts + 1)
                 row = [part, block, before, batch.column("doc_id")[a:b].to_pylist(), ends.tolist(), pack(ids).tobytes()]
                 types = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
                 yield pa.RecordBatch.from_arrays(

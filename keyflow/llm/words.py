@@ -80,6 +80,30 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return mix(out), np.searchsorted(starts, offsets)
 
 
+_BYTE = np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def hash_runs(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash, never 0, of each run of bytes between neighbouring ``starts``, case and white space included."""
+    bounds = np.append(starts, len(data))
+    out = np.empty(len(starts), np.uint64)
+    at = 0
+    while at < len(starts):
+        low = bounds[at]
+        to = int(np.searchsorted(bounds, low + SPAN, "right")) - 1
+        if to <= at:
+            digest = hashlib.blake2b(data[low : bounds[at + 1]].tobytes(), digest_size=8).digest()
+            out[at] = int.from_bytes(digest, "little")
+            at += 1
+            continue
+        part = _BYTE[data[low : bounds[to]]]
+        part *= _POW[: len(part)]
+        own = starts[at:to] - low
+        out[at:to] = np.add.reduceat(part, own) * _INV[own]
+        at = to
+    return mix(out) | np.uint64(1)
+
+
 def shingles(words: np.ndarray, rows: np.ndarray, size: int) -> list[np.ndarray]:
     """The sorted distinct hashes of each row's runs of ``size`` words.
 

@@ -31,6 +31,36 @@ def test_pieces_give_the_ids_of_the_whole_text(name):
     assert Encoder(tokenizer_path(name)).encode(texts) == [i.tobytes() for i in whole(name, texts)]
 
 
+ALPHABET = [
+    *"aZ09é×÷İıßŉǅΣσ.,'!-_<|>", " ", "  ", "\n", "\t", "\r\n", "\x85", "\xa0", "\u2003", "\u3000", "\u200b", "\u0301", "\u0345", "日本", "🙂",
+    "'s", "word", " word", " The", "...", " ,", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "12", "\x00", "\x1c", "—", "ffi",
+]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_random_odd_texts(name, monkeypatch):
+    # A small memory is turned over many times.
+    monkeypatch.setattr("keyflow.llm.encoder.REMEMBERED", 2000)
+    rng = np.random.default_rng(12)
+    texts = ["".join(rng.choice(ALPHABET, rng.integers(1, 12))) for _ in range(40_000)]
+    pieces = Encoder(tokenizer_path(name))
+    want = [i.tobytes() for i in whole(name, texts)]
+    got = [ids for at in range(0, len(texts), 500) for ids in pieces.encode(texts[at : at + 500])]
+    assert [t for t, a, b in zip(texts, got, want, strict=True) if a != b] == []
+    if name.startswith("byte"):
+        chunks = ChunkEncoder(pieces)
+        import pyarrow as pa
+        assert chunks.encode(*text_bytes(pa.array(texts[:9000]))) == want[:9000]
+
+
+def test_special_tokens_as_plain_text():
+    texts = ["a <|endoftext|>", "<|endoftext|>b", "x |> <|"]
+    tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    want = [np.array(e.ids, np.uint32).tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert Encoder(tokenizer_path("byte_bpe_50k.json"), plain=True).encode(texts) == want
+
+
 def test_chunks_are_joined_without_a_trace(spark, sf0001):
     import pyarrow as pa
 
