@@ -125,13 +125,73 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     return values[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
 
 
-class Encoder:
+class PieceEncoder:
+    """Encodes texts piece by piece, with the ids of pieces remembered so far.
+
+    A tokenizer says where its pieces start and what ids new ones have.
+    """
+
+    def __init__(self):
+        self.young = self.old = _Memory(REMEMBERED // 2)
+
+    def starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where pieces start in the UTF-8 bytes of texts, whose own starts are among them."""
+        raise NotImplementedError
+
+    def learn(self, pieces: list[str]) -> list[bytes]:
+        """The ids of distinct pieces as little-endian unsigned 32-bit integers."""
+        raise NotImplementedError
+
+    def encode_bytes(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts given as UTF-8 bytes and offsets, one after the other, and how many each text has."""
+        starts = self.starts(data, offsets)
+        ends = np.append(starts[1:], len(data))
+        hashes = hash_runs(data, starts)
+        slots = self.young.find(hashes)
+        if (slots < 0).any():
+            self._remember(data, starts, ends, hashes, slots < 0)
+            slots = self.young.find(hashes)
+        lengths = self.young.place[slots, 1].astype(np.int64)
+        ids = gather(self.young.ids, self.young.place[slots, 0].astype(np.int64), lengths)
+        before = np.append(0, np.cumsum(lengths))
+        return ids, np.diff(before[np.searchsorted(starts, offsets)])
+
+    def _remember(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray, new: np.ndarray) -> None:
+        """Put the ``new`` pieces into the younger memory, from the older one or by encoding them."""
+        fresh, first = np.unique(hashes[new], return_index=True)
+        if self.young.size + len(fresh) > REMEMBERED // 2:
+            self.old, self.young = self.young, _Memory(max(REMEMBERED // 2, len(starts)))
+            fresh, first = np.unique(hashes, return_index=True)
+            new = np.ones(len(hashes), bool)
+        at = self.old.find(fresh) if self.old is not self.young else np.full(len(fresh), -1)
+        known = at >= 0
+        place = self.old.place[at[known]].astype(np.int64)
+        self.young.add(fresh[known], gather(self.old.ids, place[:, 0], place[:, 1]), place[:, 1])
+        which = np.flatnonzero(new)[first[~known]]
+        whole = data.tobytes()
+        ids = self.learn([whole[a:b].decode() for a, b in zip(starts[which].tolist(), ends[which].tolist(), strict=True)])
+        lengths = np.array([len(x) // 4 for x in ids], np.int64)
+        self.young.add(fresh[~known], np.frombuffer(b"".join(ids), np.uint32), lengths)
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
+        data, offsets = text_bytes(pa.array(texts, pa.large_string()))
+        out = []
+        for a, b in slices(offsets):
+            ids, counts = self.encode_bytes(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+            whole, ends = ids.tobytes(), np.append(0, np.cumsum(counts) * 4).tolist()
+            out += [whole[x:y] for x, y in zip(ends[:-1], ends[1:], strict=True)]
+        return out
+
+
+class Encoder(PieceEncoder):
     """Encodes with one tokenizer file, without truncation, padding or added special tokens.
 
     With ``plain``, the strings of special tokens in a text are ordinary text.
     """
 
     def __init__(self, path: str, plain: bool = False):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -142,7 +202,6 @@ class Encoder:
         self.whole.no_truncation()
         self.whole.no_padding()
         self.whole.encode_special_tokens = plain
-        self.young = self.old = _Memory(REMEMBERED // 2)
         # How the tokenizer spells single letters before it merges them; a word of such letters can go
         # straight to the merging, which is most of the texts and half of the work.
         self.spelling = {}
@@ -159,8 +218,10 @@ class Encoder:
             text = self.tokenizer.normalizer.normalize_str(text)
         return [name for name, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
+    def starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return piece_starts(data, offsets)
+
     def learn(self, pieces: list[str]) -> list[bytes]:
-        """The ids of distinct pieces as little-endian unsigned 32-bit integers."""
         merge, spelling, is_word = self.tokenizer.model.tokenize, self.spelling, self.word.fullmatch
         found, odd, new = {}, [], []
         for piece in pieces:
@@ -184,55 +245,16 @@ class Encoder:
         return [found[p] for p in pieces]
 
     def encode_bytes(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of texts given as UTF-8 bytes and offsets, one after the other, and how many each text has."""
-        starts = piece_starts(data, offsets)
-        ends = np.append(starts[1:], len(data))
-        hashes = hash_runs(data, starts)
-        slots = self.young.find(hashes)
-        if (slots < 0).any():
-            self._remember(data, starts, ends, hashes, slots < 0)
-            slots = self.young.find(hashes)
-        lengths = self.young.place[slots, 1].astype(np.int64)
-        ids = gather(self.young.ids, self.young.place[slots, 0].astype(np.int64), lengths)
-        before = np.append(0, np.cumsum(lengths))
-        own = before[np.searchsorted(starts, offsets)]
+        ids, counts = super().encode_bytes(data, offsets)
         whole = data.tobytes()
         if whole.find(SPECIAL) < 0:
-            return ids, np.diff(own)
-        texts = [whole[a:b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
-        parts = [ids[a:b] for a, b in zip(own[:-1].tolist(), own[1:].tolist(), strict=True)]
-        for k, text in enumerate(texts):
-            if SPECIAL in text:
-                parts[k] = np.array(self.whole.encode(text.decode(), add_special_tokens=False).ids, np.uint32)
+            return ids, counts
+        parts = np.split(ids, np.cumsum(counts)[:-1])
+        for k, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
+            if whole.find(SPECIAL, a, b) >= 0:
+                parts[k] = np.array(self.whole.encode(whole[a:b].decode(), add_special_tokens=False).ids, np.uint32)
         return np.concatenate(parts), np.array([len(p) for p in parts], np.int64)
 
-    def _remember(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray, new: np.ndarray) -> None:
-        """Put the ``new`` pieces into the younger memory, from the older one or by encoding them."""
-        fresh, first = np.unique(hashes[new], return_index=True)
-        if self.young.size + len(fresh) > REMEMBERED // 2:
-            self.old, self.young = self.young, _Memory(max(REMEMBERED // 2, len(starts)))
-            fresh, first = np.unique(hashes, return_index=True)
-            new = np.ones(len(hashes), bool)
-        at = self.old.find(fresh) if self.old is not self.young else np.full(len(fresh), -1)
-        known = at >= 0
-        place = self.old.place[at[known]].astype(np.int64)
-        self.young.add(fresh[known], gather(self.old.ids, place[:, 0], place[:, 1]), place[:, 1])
-        which = np.flatnonzero(new)[first[~known]]
-        whole = data.tobytes()
-        ids = self.learn([whole[a:b].decode() for a, b in zip(starts[which].tolist(), ends[which].tolist(), strict=True)])
-        lengths = np.array([len(x) // 4 for x in ids], np.int64)
-        self.young.add(fresh[~known], np.frombuffer(b"".join(ids), np.uint32), lengths)
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
-        data, offsets = text_bytes(pa.array(texts, pa.large_string()))
-        out = []
-        for a, b in slices(offsets):
-            ids, counts = self.encode_bytes(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-            whole, ends = ids.tobytes(), np.append(0, np.cumsum(counts) * 4).tolist()
-            out += [whole[x:y] for x, y in zip(ends[:-1], ends[1:], strict=True)]
-        return out
-
 
 @cache
 def encoder(path: str, plain: bool = False) -> Encoder:

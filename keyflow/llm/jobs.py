@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from keyflow.llm.alignment import aligned_tokens, groups_as_text, link_counts, with_link_statistics
 from keyflow.llm.chunked_encoding import encoding_digests
 from keyflow.llm.encoder import tokenizer_path
 from keyflow.llm.exact_duplicates import exact_duplicates
 from keyflow.llm.language import document_languages
 from keyflow.llm.licences import licence_notices
+from keyflow.llm.manifest import manifest
 from keyflow.llm.near_duplicates import near_duplicate_groups
 from keyflow.llm.packing import packed_documents
 from keyflow.llm.tables import new_path, table
@@ -87,3 +91,35 @@ def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def licences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licence notices of every document."""
     return licence_notices(table(spark, sf_dir, "documents"))
+
+
+def without_line_feeds() -> Column:
+    """The texts of about half of the documents without their line feeds, as a careless copy would leave them."""
+    even = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.lit(False))
+    return F.when(even, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+
+
+def dataset_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, checked against copies of which some lost their line feeds."""
+    return manifest(table(spark, sf_dir, "documents"), without_line_feeds())
+
+
+def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Aligned documents as the sizes of their lists and a digest of their groups."""
+    for batch in batches:
+        sizes = [batch.column(c).value_lengths().cast(pa.int64()) for c in ("ids_a", "ids_b", "sizes_a")]
+        digests = pa.array([hashlib.sha256(t).hexdigest() if t else "" for t in groups_as_text(batch)], pa.string())
+        links = [batch.column(c) for c in ("n_links", "n_best", "count_sum")]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), *sizes, *links, digests],
+            names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"],
+        )
+
+
+def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, with digests of the groups."""
+    docs = table(spark, sf_dir, "documents")
+    aligned = aligned_tokens(docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    return with_link_statistics(aligned, link_counts(aligned)).mapInArrow(
+        _described, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
+    )

@@ -111,10 +111,10 @@ def shingles(words: np.ndarray, rows: np.ndarray, size: int) -> list[np.ndarray]
     words has none.
     """
     factors = [np.uint64(pow(0xC2B2AE3D27D4EB4F, k + 1, 1 << 64)) for k in range(size)]
-    n = len(words)
-    runs = np.zeros(max(n - size + 1, 0), np.uint64)
+    n = max(len(words) - size + 1, 0)
+    runs = np.zeros(n, np.uint64)
     for k, factor in enumerate(factors):
-        runs += words[k : n - size + 1 + k] * factor
+        runs += words[k : n + k] * factor
     runs = mix(runs)
     out = []
     for a, b in zip(rows[:-1].tolist(), rows[1:].tolist(), strict=True):
