@@ -100,7 +100,8 @@ def _align(path_a: str, path_b: str):
         encode_a, encode_b, spelling_a, spelling_b = _tools(path_a, path_b)
         for batch in batches:
             every, bounds = text_bytes(batch.column("text"))
-            for a, b in slices(bounds):
+            # Dictionaries of a few ten thousand ends stay in the processor's cache.
+            for a, b in slices(bounds, 1 << 18):
                 own = bounds[a : b + 1] - bounds[a]
                 # Every text gets the space in front that the second tokenizer adds.
                 data = np.insert(every[bounds[a] : bounds[b]], own[:-1], 32)

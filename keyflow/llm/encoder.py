@@ -198,10 +198,7 @@ class Encoder(PieceEncoder):
         special = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
         # A special token between pieces keeps their ids apart when many are encoded as one text.
         self.mark, self.between = special[0] if special else (None, None)
-        self.whole = Tokenizer.from_file(path)
-        self.whole.no_truncation()
-        self.whole.no_padding()
-        self.whole.encode_special_tokens = plain
+        self.plain = plain
         # How the tokenizer spells single letters before it merges them; a word of such letters can go
         # straight to the merging, which is most of the texts and half of the work.
         self.spelling = {}
@@ -218,6 +215,13 @@ class Encoder(PieceEncoder):
             text = self.tokenizer.normalizer.normalize_str(text)
         return [name for name, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
+    def whole(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids that the library gives whole texts."""
+        self.tokenizer.encode_special_tokens = self.plain
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        self.tokenizer.encode_special_tokens = False
+        return [np.array(encoding.ids, np.uint32) for encoding in found]
+
     def starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         return piece_starts(data, offsets)
 
@@ -231,8 +235,7 @@ class Encoder(PieceEncoder):
                 odd.append(piece)
             else:
                 new.append(piece)
-        for encoding, piece in zip(self.whole.encode_batch_fast(odd, add_special_tokens=False), odd, strict=True):
-            found[piece] = np.array(encoding.ids, np.uint32).tobytes()
+        found.update(zip(odd, map(bytes, self.whole(odd)), strict=True))
         for at in range(0, len(new), _TOGETHER):
             some = new[at : at + _TOGETHER]
             text = self.between.join(some)
@@ -252,7 +255,7 @@ class Encoder(PieceEncoder):
         parts = np.split(ids, np.cumsum(counts)[:-1])
         for k, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
             if whole.find(SPECIAL, a, b) >= 0:
-                parts[k] = np.array(self.whole.encode(whole[a:b].decode(), add_special_tokens=False).ids, np.uint32)
+                parts[k] = self.whole([whole[a:b].decode()])[0]
         return np.concatenate(parts), np.array([len(p) for p in parts], np.int64)
 
 

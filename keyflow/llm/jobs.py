@@ -15,6 +15,7 @@ from keyflow.llm.chunked_encoding import encoding_digests
 from keyflow.llm.encoder import tokenizer_path
 from keyflow.llm.exact_duplicates import exact_duplicates
 from keyflow.llm.language import document_languages
+from keyflow.llm.language_model import language_model_scores
 from keyflow.llm.licences import licence_notices
 from keyflow.llm.manifest import manifest
 from keyflow.llm.near_duplicates import near_duplicate_groups
@@ -123,3 +124,9 @@ def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     return with_link_statistics(aligned, link_counts(aligned)).mapInArrow(
         _described, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
     )
+
+
+def language_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Scores of all documents by a language model of six sevenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    return language_model_scores(table(spark, sf_dir, "documents"), held_out)

@@ -146,9 +146,10 @@ def manifest(docs: DataFrame, tampered: Column) -> DataFrame:
     with unlimited_recursion(spark):
         climbed = spark.sql(_CLIMB, leaves=leaves.select("place", "given"), links=links)
         climbed = materialise(climbed.select("place", "folded", digest_of(F.col("siblings")).alias("proof")), "climbed")
+    top = root.first()
     found = leaves.join(climbed, "place").join(
-        broadcast_if_few(subroots.select("tree", F.col("digest").alias("subroot"))), "tree").join(
-        F.broadcast(root.select(F.col("digest").alias("root"))))
+        broadcast_if_few(subroots.select("tree", F.col("digest").alias("subroot"))), "tree").withColumn(
+        "root", F.lit(bytes(top["digest"]) if top else None).cast("binary"))
 
     def digits(name: str) -> Column:
         return F.lower(F.hex(name))
