@@ -138,6 +138,13 @@ def aligned_tokens(docs: DataFrame, byte_level: str, sentencepiece: str) -> Data
     return materialise(texts.mapInArrow(_align(byte_level, sentencepiece), _ALIGNED), "aligned")
 
 
+def few_rows(batches: Iterator[pa.RecordBatch], n: int = 256) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of ``n`` documents, whose lists are handled at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, n):
+            yield batch.slice(at, n)
+
+
 def _parts(batch: pa.RecordBatch) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     """Each list column as its values, one row after the other, and the number of each row."""
     return {c: (batch.column(c).flatten().to_numpy().astype(np.int64), batch.column(c).value_lengths().to_numpy()) for c in _LISTS}
@@ -150,7 +157,7 @@ def _links(parts: dict[str, tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_rows(batches, 1024):
         pairs, n = np.unique(_links(_parts(batch)), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
 
@@ -178,7 +185,7 @@ def with_link_statistics(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, best = shared.value
-        for batch in batches:
+        for batch in few_rows(batches):
             parts = _parts(batch)
             at = np.searchsorted(pairs, _links(parts))
             groups = parts["sizes_a"][1]

@@ -10,9 +10,6 @@ from __future__ import annotations
 
 import numpy as np
 
-_ONE = np.uint64(1)
-
-
 class EliasFano:
     """A sequence of unsigned 64-bit values that never decrease, over three arrays."""
 
@@ -62,30 +59,33 @@ class EliasFano:
         out[:, : self.low.shape[1]] = self.low[index]
         return out.view(np.uint64)[:, 0] | (bucket.astype(np.uint64) << self.bits if self.bits < 64 else np.uint64(0))
 
+    def _bucket_end(self, bucket: np.ndarray, zeros: np.ndarray) -> np.ndarray:
+        """The place behind the last value of each bucket; ``zeros`` come before each word."""
+        word = np.searchsorted(zeros, bucket, "right") - 1
+        return word * 64 + self._select(~self.high[word], bucket - zeros[word]) - bucket
+
     def find(self, values: np.ndarray) -> np.ndarray:
         """The place of each value, -1 where the sequence does not have it."""
         out = np.full(len(values), -1, np.int64)
         if not len(self.low):
             return out
         bucket = (values >> self.bits if self.bits < 64 else np.zeros_like(values)).astype(np.int64)
-        # Zeros before each word; a bucket starts behind the zero of the one before it.
         zeros = np.arange(len(self.ones)) * 64 - self.ones
-        left = np.flatnonzero(bucket <= len(self.high) * 64 - len(self.low) - 1)
-        bucket = bucket[left]
-        word = np.searchsorted(zeros, bucket - 1, "right") - 1
-        word[bucket == 0] = 0
-        place = word * 64 + self._select(~self.high[word], bucket - 1 - zeros[word]) + 1
-        place[bucket == 0] = 0
+        asked = np.flatnonzero(bucket < len(self.high) * 64 - len(self.low))
+        bucket, wanted = bucket[asked], values[asked]
+        end = self._bucket_end(bucket, zeros)
+        start = np.zeros_like(end)
+        start[bucket > 0] = self._bucket_end(bucket[bucket > 0] - 1, zeros)
+        # A bucket may hold very many values: halve what is left of it.
+        left = np.flatnonzero(start < end)
         while len(left):
-            inside = (place >> 6 < len(self.high)) & (
-                self.high[np.minimum(place >> 6, len(self.high) - 1)] >> (place & 63).astype(np.uint64) & _ONE == 1)
-            left, place, bucket = left[inside], place[inside], bucket[inside]
-            index = place - bucket
-            found = self._joined(bucket, index)
-            same = found == values[left]
-            out[left[same]] = index[same]
-            on = found < values[left]
-            left, place, bucket = left[on], place[on] + 1, bucket[on]
+            middle = (start[left] + end[left]) >> 1
+            found = self._joined(bucket[left], middle)
+            out[asked[left[found == wanted[left]]]] = middle[found == wanted[left]]
+            less = found < wanted[left]
+            start[left[less]] = middle[less] + 1
+            end[left[~less]] = middle[~less]
+            left = left[(start[left] < end[left]) & (found != wanted[left])]
         return out
 
     def arrays(self) -> list[np.ndarray]:

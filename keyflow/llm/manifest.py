@@ -35,7 +35,7 @@ WITH RECURSIVE climb(place, node, folded, siblings, step) AS (
   SELECT c.place, l.parent, unhex(sha2(lower(concat(hex(l.before), hex(c.folded), hex(l.after))), 256)),
          concat(l.before, l.after), c.step + 1
   FROM climb c JOIN {links} l ON c.node = l.node)
-SELECT place, max_by(folded, step) AS folded, array_sort(collect_list(struct(step, siblings))).siblings AS siblings
+SELECT place, max(IF(node = {root}, folded, NULL)) AS folded, array_sort(collect_list(struct(step, siblings))).siblings AS siblings
 FROM climb GROUP BY place"""
 
 
@@ -143,10 +143,11 @@ def manifest(docs: DataFrame, tampered: Column) -> DataFrame:
     more, root = build(above, count, _TOP)
     links = [*links, *more] or [spark.createDataFrame([], "node long, parent long, before binary, after binary")]
     links = materialise(reduce(DataFrame.unionByName, links), "links")
+    top = root.first()
     with unlimited_recursion(spark):
-        climbed = spark.sql(_CLIMB, leaves=leaves.select("place", "given"), links=links)
+        climbed = spark.sql(_CLIMB, leaves=leaves.select("place", "given"), links=broadcast_if_few(links),
+                            root=top["node"] if top else 0)
         climbed = materialise(climbed.select("place", "folded", digest_of(F.col("siblings")).alias("proof")), "climbed")
-    top = root.first()
     found = leaves.join(climbed, "place").join(
         broadcast_if_few(subroots.select("tree", F.col("digest").alias("subroot"))), "tree").withColumn(
         "root", F.lit(bytes(top["digest"]) if top else None).cast("binary"))
