@@ -18,6 +18,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -25,9 +26,9 @@ from sentencepiece import SentencePieceProcessor
 from keyflow.llm.chunked_encoding import token_bytes
 from keyflow.llm.encoder import PieceEncoder, encoder, gather
 from keyflow.llm.tables import materialise
-from keyflow.llm.words import slices, text_bytes
+from keyflow.llm.words import few_rows, slices, text_bytes
 
-_ALIGNED = "doc_id long, ids_a array<int>, ids_b array<int>, sizes_a array<int>, sizes_b array<int>"
+_ALIGNED = "doc_id long, ids_a binary, ids_b binary, sizes_a binary, sizes_b binary"
 _LISTS = ("ids_a", "ids_b", "sizes_a", "sizes_b")
 
 
@@ -91,14 +92,16 @@ def common_cuts(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.
     return np.array(common, np.int64), *cuts
 
 
-def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), pa.array(values.astype(np.int32)))
+def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """The list of each row as the bytes of its 32-bit integers, which pass through Spark unread."""
+    ends = np.append(0, np.cumsum(counts) * 4).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(values.astype(np.uint32))])
 
 
 def _align(path_a: str, path_b: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_a, encode_b, spelling_a, spelling_b = _tools(path_a, path_b)
-        for batch in batches:
+        for batch in few_rows(batches):
             every, bounds = text_bytes(batch.column("text"))
             # Dictionaries of a few ten thousand ends stay in the processor's cache.
             for a, b in slices(bounds, 1 << 18):
@@ -129,25 +132,25 @@ def aligned_tokens(docs: DataFrame, byte_level: str, sentencepiece: str) -> Data
     that puts a space before each text, which the first gets to see, too.
     Returns, written as a table, one row per document: ``doc_id``, the token
     lists ``ids_a`` and ``ids_b``, and how many tokens of each make up the
-    groups one after the other, ``sizes_a`` and ``sizes_b``. Null and empty
+    groups one after the other, ``sizes_a`` and ``sizes_b``, all as
+    little-endian 32-bit integers. Null and empty
     texts, and those that a tokenizer does not spell exactly, have empty
     lists. Repeated rows come back as often. An empty table gives an empty
     result.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return materialise(texts.mapInArrow(_align(byte_level, sentencepiece), _ALIGNED), "aligned")
+    return materialise(texts.mapInArrow(_align(byte_level, sentencepiece), _ALIGNED), "aligned", compression="zstd")
 
 
-def few_rows(batches: Iterator[pa.RecordBatch], n: int = 256) -> Iterator[pa.RecordBatch]:
-    """The batches in parts of ``n`` documents, whose lists are handled at once."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, n):
-            yield batch.slice(at, n)
+def list_lengths(column: pa.Array) -> pa.Array:
+    """How many integers each list has."""
+    return pa.array(pc.binary_length(column).to_numpy().astype(np.int64) // 4)
 
 
 def _parts(batch: pa.RecordBatch) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     """Each list column as its values, one row after the other, and the number of each row."""
-    return {c: (batch.column(c).flatten().to_numpy().astype(np.int64), batch.column(c).value_lengths().to_numpy()) for c in _LISTS}
+    joined = {c: np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).astype(np.int64) for c in _LISTS}
+    return {c: (joined[c], list_lengths(batch.column(c)).to_numpy()) for c in _LISTS}
 
 
 def _links(parts: dict[str, tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -157,7 +160,7 @@ def _links(parts: dict[str, tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in few_rows(batches, 1024):
+    for batch in few_rows(batches, 512):
         pairs, n = np.unique(_links(_parts(batch)), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
 
@@ -185,7 +188,7 @@ def with_link_statistics(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, best = shared.value
-        for batch in few_rows(batches):
+        for batch in few_rows(batches, 256):
             parts = _parts(batch)
             at = np.searchsorted(pairs, _links(parts))
             groups = parts["sizes_a"][1]

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.alignment import aligned_tokens, few_rows, groups_as_text, link_counts, with_link_statistics
+from keyflow.llm.alignment import aligned_tokens, groups_as_text, link_counts, list_lengths, with_link_statistics
 from keyflow.llm.chunked_encoding import encoding_digests
 from keyflow.llm.encoder import tokenizer_path
 from keyflow.llm.exact_duplicates import exact_duplicates
@@ -25,6 +25,7 @@ from keyflow.llm.token_files import read_token_files, write_token_files
 from keyflow.llm.toxicity import toxicity_scores
 from keyflow.llm.vector_search import top_inner_products
 from keyflow.llm.warc import read_archive, write_archive
+from keyflow.llm.words import few_rows
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -107,8 +108,8 @@ def dataset_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Aligned documents as the sizes of their lists and a digest of their groups."""
-    for batch in few_rows(batches):
-        sizes = [batch.column(c).value_lengths().cast(pa.int64()) for c in ("ids_a", "ids_b", "sizes_a")]
+    for batch in few_rows(batches, 256):
+        sizes = [list_lengths(batch.column(c)) for c in ("ids_a", "ids_b", "sizes_a")]
         digests = pa.array([hashlib.sha256(t).hexdigest() if t else "" for t in groups_as_text(batch)], pa.string())
         links = [batch.column(c) for c in ("n_links", "n_best", "count_sum")]
         yield pa.RecordBatch.from_arrays(

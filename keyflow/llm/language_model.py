@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from keyflow.llm.elias_fano import EliasFano
 from keyflow.llm.tables import materialise, new_path
-from keyflow.llm.words import slices, text_bytes, word_hashes
+from keyflow.llm.words import few_rows, slices, text_bytes, word_hashes
 
 DISCOUNT = 0.75
 # The end of a text counts as a word, and as what comes before the first one.
@@ -188,9 +188,9 @@ def _written(level: DataFrame, label: str) -> tuple[tuple[int, str], ...]:
 
 
 def _counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_rows(batches):
         data, offsets = text_bytes(batch.column("text"))
-        for a, b in slices(offsets, 1 << 24):
+        for a, b in slices(offsets, 1 << 22):
             tokens, _ = words_of(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
             words, n = np.unique(tokens, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
@@ -236,9 +236,9 @@ def _word_level(firsts: dict[int, int]):
 
 def _counted_pairs(words: tuple[tuple[int, str], ...], distinct: int, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             data, offsets = text_bytes(batch.column("text"))
-            for a, b in slices(offsets, 1 << 24):
+            for a, b in slices(offsets, 1 << 22):
                 tokens, rows = words_of(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
                 known, place = np.unique(np.append(tokens, END), return_inverse=True)
                 ids = _words(words).look_up(known)[0][place]
@@ -305,7 +305,7 @@ def log_probabilities(model: Model, hashes: np.ndarray, rows: np.ndarray) -> tup
 
 def _scored(model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             data, offsets = text_bytes(batch.column("text"))
             for a, b in slices(offsets, 1 << 22):
                 hashes, rows = words_of(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from keyflow.llm.encoder import encoder
 from keyflow.llm.tables import broadcast_if_few, materialise
-from keyflow.llm.words import slices, text_bytes
+from keyflow.llm.words import few_rows, slices, text_bytes
 
 _PIECES = "doc_id long, piece int, start long, length long, ids array<int>, task int, nth long"
 
@@ -82,7 +82,7 @@ def _encoded(path: str, room: int, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         seen = np.zeros(room + 1, np.int64)
-        for batch in batches:
+        for batch in few_rows(batches):
             data, offsets = text_bytes(batch.column("text"))
             for a, b in slices(offsets):
                 ids, counts = encoder(path).encode_bytes(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])

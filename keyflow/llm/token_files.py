@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm.encoder import encoder
-from keyflow.llm.words import slices, text_bytes
+from keyflow.llm.words import few_rows, slices, text_bytes
 
 # Ids in a word and bits for each, by selector; selector 0 is the escape: the next word is one raw id.
 PER_WORD = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
@@ -90,7 +90,7 @@ def unpack(words: np.ndarray, n: int) -> np.ndarray:
 def _blocks(path: str, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, block, before = TaskContext.get().partitionId(), 0, 0
-        for batch in batches:
+        for batch in few_rows(batches):
             data, offsets = text_bytes(batch.column("text"))
             for a, b in slices(offsets, 1 << 20):
                 ids, counts = encoder(path).encode_bytes(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])

@@ -8,6 +8,7 @@ object is made for a word.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -134,6 +135,13 @@ def shingles(words: np.ndarray, rows: np.ndarray, size: int) -> list[np.ndarray]
     return out
 
 
+def few_rows(batches: Iterator[pa.RecordBatch], n: int = 1024) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of ``n`` rows, so that copies of their columns stay small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, n):
+            yield batch.slice(at, n)
+
+
 def slices(offsets: np.ndarray, most: int = 1 << 20):
     """Ranges of rows that hold about ``most`` bytes, or one longer row."""
     a, n = 0, len(offsets) - 1
