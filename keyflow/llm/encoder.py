@@ -29,7 +29,7 @@ _WIDE_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u
 # Special tokens start like this in every supported file, also once their text is lower-cased.
 SPECIAL = b"<|"
 # Pieces remembered by one Python worker (about 50 bytes each); then the older half goes.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 19
 # Pieces encoded in one call.
 _TOGETHER = 20_000
 
