@@ -14,7 +14,7 @@ from keyflow.llm.exact_duplicates import drop_exact_duplicates
 from keyflow.llm.language import document_languages
 from keyflow.llm.near_duplicates import near_duplicate_groups
 from keyflow.llm.packing import packed_documents
-from keyflow.llm.tables import materialise, new_path, table, without
+from keyflow.llm.tables import broadcast_if_few, materialise, new_path, table, without
 from keyflow.llm.toxicity import toxicity_scores
 
 # A document whose words are less surely of one language than this goes.
@@ -38,8 +38,18 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return without(docs, near_duplicate_groups(docs, shingle_words=5, percent=80, with_key=True).where("not kept"))
+    """One document of each group of near duplicates, that with the smallest id.
+
+    Documents may lack an id or share one, so in the search each is known by its text.
+    """
+    named = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    groups = near_duplicate_groups(named, shingle_words=5, percent=80).select(F.col("doc_id").alias("_text"), "component_id")
+    ids = docs.select(F.xxhash64("text").alias("_text"), F.col("doc_id").alias("_id"))
+    members = materialise(groups.join(ids, "_text").distinct(), "members")
+    stays = members.groupBy("component_id").agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_text")).alias("first"))
+    gone = members.join(stays, "component_id").where(F.col("_text") != F.col("first._text")).select("_text").distinct()
+    gone = materialise(gone, "gone")
+    return docs.join(broadcast_if_few(gone), F.xxhash64(docs["text"]) == gone["_text"], "left_anti")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
