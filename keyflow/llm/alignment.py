@@ -28,8 +28,11 @@ from keyflow.llm.encoder import PieceEncoder, encoder, gather
 from keyflow.llm.tables import materialise
 from keyflow.llm.words import few_rows, slices, text_bytes
 
-_ALIGNED = "doc_id long, ids_a binary, ids_b binary, sizes_a binary, sizes_b binary"
-_LISTS = ("ids_a", "ids_b", "sizes_a", "sizes_b")
+_ALIGNED = "doc_id long, tokens_a binary, tokens_b binary"
+# A token is its id, with this bit set if it ends a group.
+GROUP_END = np.uint32(1 << 31)
+# Few rows are read at once where each holds whole documents: row groups of 8 MB.
+_SMALL_GROUPS = {"compression": "zstd", "parquet.block.size": str(8 << 20)}
 
 
 class SentenceEncoder(PieceEncoder):
@@ -83,13 +86,13 @@ def _tools(path_a: str, path_b: str):
     return encoder(path_a, plain=True), b, Spelling(token_bytes(path_a)), Spelling(b.spelled)
 
 
-def common_cuts(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ends that both lists have, in order, and the index in each list behind the token that ends there."""
+def common_cuts(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the ends that both lists have, in order, the index in each list behind the token that ends there."""
     at_a = dict(zip(ends_a.tolist(), range(1, len(ends_a) + 1), strict=True))
     at_b = dict(zip(ends_b.tolist(), range(1, len(ends_b) + 1), strict=True))
     common = sorted(at_a.keys() & at_b.keys())
-    cuts = [np.fromiter(map(at.__getitem__, common), np.int64, len(common)) for at in (at_a, at_b)]
-    return np.array(common, np.int64), *cuts
+    cuts_a, cuts_b = (np.fromiter(map(at.__getitem__, common), np.int64, len(common)) for at in (at_a, at_b))
+    return cuts_a, cuts_b
 
 
 def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
@@ -114,12 +117,11 @@ def _align(path_a: str, path_b: str):
                 good &= spelling_a.spells(ids_a, n_a, data, offsets) & spelling_b.spells(ids_b, n_b, data, offsets)
                 ids_a, ids_b = ids_a[np.repeat(good, n_a)], ids_b[np.repeat(good, n_b)]
                 n_a, n_b = n_a * good, n_b * good
-                ends, cuts_a, cuts_b = common_cuts(np.cumsum(spelling_a.length[ids_a]), np.cumsum(spelling_b.length[ids_b]))
-                groups = np.diff(np.searchsorted(ends, np.append(0, np.cumsum(np.diff(offsets) * good)), "right"))
+                cuts_a, cuts_b = common_cuts(np.cumsum(spelling_a.length[ids_a]), np.cumsum(spelling_b.length[ids_b]))
+                ids_a[cuts_a - 1] |= GROUP_END
+                ids_b[cuts_b - 1] |= GROUP_END
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[a:b], _lists(ids_a, n_a), _lists(ids_b, n_b),
-                     _lists(np.diff(cuts_a, prepend=0), groups), _lists(np.diff(cuts_b, prepend=0), groups)],
-                    names=["doc_id", *_LISTS])
+                    [batch.column("doc_id")[a:b], _lists(ids_a, n_a), _lists(ids_b, n_b)], names=["doc_id", "tokens_a", "tokens_b"])
 
     return run
 
@@ -130,16 +132,15 @@ def aligned_tokens(docs: DataFrame, byte_level: str, sentencepiece: str) -> Data
     ``byte_level`` is a tokenizers file whose tokens spell bytes, in which
     the strings of special tokens count as text; ``sentencepiece`` is a model
     that puts a space before each text, which the first gets to see, too.
-    Returns, written as a table, one row per document: ``doc_id``, the token
-    lists ``ids_a`` and ``ids_b``, and how many tokens of each make up the
-    groups one after the other, ``sizes_a`` and ``sizes_b``, all as
-    little-endian 32-bit integers. Null and empty
-    texts, and those that a tokenizer does not spell exactly, have empty
-    lists. Repeated rows come back as often. An empty table gives an empty
-    result.
+    Returns, written as a table, one row per document: ``doc_id`` and its
+    tokens by each, ``tokens_a`` and ``tokens_b``, as little-endian unsigned
+    32-bit integers: the id, with the bit GROUP_END set in the last token of
+    each group. Null and empty texts, and those that a tokenizer does not
+    spell exactly, have no tokens. Repeated rows come back as often. An empty
+    table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return materialise(texts.mapInArrow(_align(byte_level, sentencepiece), _ALIGNED), "aligned", compression="zstd")
+    return materialise(texts.mapInArrow(_align(byte_level, sentencepiece), _ALIGNED), "aligned", **_SMALL_GROUPS)
 
 
 def list_lengths(column: pa.Array) -> pa.Array:
@@ -147,27 +148,27 @@ def list_lengths(column: pa.Array) -> pa.Array:
     return pa.array(pc.binary_length(column).to_numpy().astype(np.int64) // 4)
 
 
-def _parts(batch: pa.RecordBatch) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Each list column as its values, one row after the other, and the number of each row."""
-    joined = {c: np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).astype(np.int64) for c in _LISTS}
-    return {c: (joined[c], list_lengths(batch.column(c)).to_numpy()) for c in _LISTS}
+def _side(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all rows, one after the other, and whether each ends a group."""
+    tokens = np.frombuffer(b"".join(column.to_pylist()), np.uint32)
+    return (tokens & ~GROUP_END).astype(np.int64), tokens >= GROUP_END
 
 
-def _links(parts: dict[str, tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+def _links(batch: pa.RecordBatch) -> np.ndarray:
     """The pairs of linked ids, each as one number: the tokens that end each group."""
-    last_a, last_b = (parts[f"ids_{k}"][0][np.cumsum(parts[f"sizes_{k}"][0]) - 1] for k in "ab")
-    return last_a << 32 | last_b
+    (ids_a, last_a), (ids_b, last_b) = _side(batch.column("tokens_a")), _side(batch.column("tokens_b"))
+    return ids_a[last_a] << 32 | ids_b[last_b]
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in few_rows(batches, 512):
-        pairs, n = np.unique(_links(_parts(batch)), return_counts=True)
+        pairs, n = np.unique(_links(batch), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
     """How often each pair of ids is linked: ``id_a``, ``id_b``, ``n``, and whether that is ``best`` for its ``id_b``."""
-    pairs = aligned.select(*_LISTS).mapInArrow(_counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    pairs = aligned.select("tokens_a", "tokens_b").mapInArrow(_counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     pairs = materialise(pairs.select(
         F.shiftright("pair", 32).cast("int").alias("id_a"), F.col("pair").bitwiseAND((1 << 32) - 1).cast("int").alias("id_b"), "n"
     ), "links")
@@ -177,7 +178,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
 def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The sums of runs of ``counts`` values."""
-    return np.diff(np.append(0, np.cumsum(values))[np.append(0, np.cumsum(counts))])
+    return np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[np.append(0, np.cumsum(counts))])
 
 
 def with_link_statistics(aligned: DataFrame, counts: DataFrame) -> DataFrame:
@@ -189,10 +190,10 @@ def with_link_statistics(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, best = shared.value
         for batch in few_rows(batches, 256):
-            parts = _parts(batch)
-            at = np.searchsorted(pairs, _links(parts))
-            groups = parts["sizes_a"][1]
-            new = [pa.array(groups.astype(np.int64)), pa.array(_sums(best[at].astype(np.int64), groups)), pa.array(_sums(n[at], groups))]
+            at = np.searchsorted(pairs, _links(batch))
+            # Each group has one link.
+            groups = _sums(_side(batch.column("tokens_a"))[1], list_lengths(batch.column("tokens_a")).to_numpy())
+            new = [pa.array(groups), pa.array(_sums(best[at], groups)), pa.array(_sums(n[at], groups))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*batch.schema.names, "n_links", "n_best", "count_sum"])
 
     return aligned.mapInArrow(run, f"{_ALIGNED}, n_links long, n_best long, count_sum long")
@@ -200,21 +201,17 @@ def with_link_statistics(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
 def groups_as_text(batch: pa.RecordBatch) -> Iterator[bytes]:
     """Each document's groups in digits: ids of a side parted by commas, sides by a bar, groups by semicolons."""
-    parts = _parts(batch)
-    (ids_a, n_a), (ids_b, n_b) = parts["ids_a"], parts["ids_b"]
-    sizes_a, sizes_b = parts["sizes_a"][0], parts["sizes_b"][0]
+    (ids_a, last_a), (ids_b, last_b) = _side(batch.column("tokens_a")), _side(batch.column("tokens_b"))
     # A token comes after the groups before its own and, on the second side, after the first side of its own.
-    place_a = np.arange(len(ids_a)) + np.repeat(np.cumsum(sizes_b) - sizes_b, sizes_a)
-    place_b = np.arange(len(ids_b)) + np.repeat(np.cumsum(sizes_a), sizes_b)
-    mark_a, mark_b = np.zeros(len(ids_a), np.int64), np.zeros(len(ids_b), np.int64)
-    mark_a[np.cumsum(sizes_a) - 1] = 1
-    mark_b[np.cumsum(sizes_b) - 1] = 2
+    ends_a, ends_b = (np.append(0, np.flatnonzero(last) + 1) for last in (last_a, last_b))
+    place_a = np.arange(len(ids_a)) + ends_b[np.cumsum(last_a) - last_a]
+    place_b = np.arange(len(ids_b)) + ends_a[np.cumsum(last_b) - last_b + 1]
     written = np.empty(len(ids_a) + len(ids_b), np.int64)
-    written[place_a], written[place_b] = ids_a * 3 + mark_a, ids_b * 3 + mark_b
+    written[place_a], written[place_b] = ids_a * 3 + last_a, ids_b * 3 + last_b * 2
     distinct, codes = np.unique(written, return_inverse=True)
     digits = [b"%d%s" % (code // 3, (b",", b"|", b";")[code % 3]) for code in distinct.tolist()]
     codes = codes.tolist()
     at = 0
-    for n in (n_a + n_b).tolist():
+    for n in pc.add(list_lengths(batch.column("tokens_a")), list_lengths(batch.column("tokens_b"))).to_pylist():
         yield b"".join(map(digits.__getitem__, codes[at : at + n]))[:-1]
         at += n

@@ -109,7 +109,7 @@ def dataset_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Aligned documents as the sizes of their lists and a digest of their groups."""
     for batch in few_rows(batches, 256):
-        sizes = [list_lengths(batch.column(c)) for c in ("ids_a", "ids_b", "sizes_a")]
+        sizes = [list_lengths(batch.column("tokens_a")), list_lengths(batch.column("tokens_b")), batch.column("n_links")]
         digests = pa.array([hashlib.sha256(t).hexdigest() if t else "" for t in groups_as_text(batch)], pa.string())
         links = [batch.column(c) for c in ("n_links", "n_best", "count_sum")]
         yield pa.RecordBatch.from_arrays(
