@@ -33,8 +33,8 @@ from keyflow.llm.words import few_rows, slices, text_bytes, word_hashes
 DISCOUNT = 0.75
 # The end of a text counts as a word, and as what comes before the first one.
 END = np.uint64(0x9E6C63D0876A9A47)
-# Words or pairs in a shard: some 20 MB.
-SHARD = 1 << 22
+# Words or pairs in a shard: some 5 MB. A task builds one at a time, in about twenty times that.
+SHARD = 1 << 20
 # Probabilities are kept as one of 256 steps of their logarithm, down to 10 ** -10.2.
 STEP = 0.04
 _MAGIC = b"keyflow trie level\0\0\0\0\0\0"
