@@ -2,11 +2,11 @@
 
 Every row is a leaf. Per source, runs of three neighbouring nodes become one
 node of the level above until one is left; the sources' own roots are joined
-in the same way into the root of the table. Built levels are kept as rows that
-link a node to its parent, with the digests of its siblings. A recursive query
-climbs these links from every leaf at once: it folds the leaf's digest with its
-siblings' into the root that a reader would compute, and gathers the siblings,
-which are the leaf's proof.
+in the same way into the root of the table. Built levels are kept as one row for
+each run, with its nodes' digests and a link to the run that its parent is in. A
+recursive query climbs these links from every leaf at once, two levels a step: it
+folds the leaf's digest with its siblings' into the root that a reader would
+compute, and gathers the siblings, which are the leaf's proof.
 """
 
 from __future__ import annotations
@@ -28,14 +28,20 @@ _LEVEL = 1 << 56
 _TOP = 64
 
 # Digests are kept as 32 bytes; hashed are their 64 hexadecimal digits.
-_CLIMB = """
-WITH RECURSIVE climb(place, node, folded, siblings, step) AS (
-  SELECT place, place, given, CAST('' AS BINARY), 0 FROM {leaves}
+_FOLD = "unhex(sha2(lower(hex(overlay({run} PLACING {own} FROM 32 * {k} + 1))), 256))"
+_SIBLINGS = "concat(substring({run}, 1, 32 * {k}), substring({run}, 32 * {k} + 33))"
+_ONCE = _FOLD.format(run="l.digests", own="c.folded", k="c.k")
+_CLIMB = f"""
+WITH RECURSIVE climb(place, run, k, folded, siblings, step) AS (
+  SELECT place, run, k, given, CAST('' AS BINARY), 0 FROM {{leaves}}
   UNION ALL
-  SELECT c.place, l.parent, unhex(sha2(lower(concat(hex(l.before), hex(c.folded), hex(l.after))), 256)),
-         concat(l.before, l.after), c.step + 1
-  FROM climb c JOIN {links} l ON c.node = l.node)
-SELECT place, max(IF(node = {root}, folded, NULL)) AS folded, array_sort(collect_list(struct(step, siblings))).siblings AS siblings
+  SELECT c.place, l.next, l.next_k,
+         IF(l.above IS NULL, {_ONCE}, {_FOLD.format(run="l.above", own=_ONCE, k="l.above_k")}),
+         concat({_SIBLINGS.format(run="l.digests", k="c.k")},
+                IF(l.above IS NULL, CAST('' AS BINARY), {_SIBLINGS.format(run="l.above", k="l.above_k")})),
+         c.step + 1
+  FROM climb c JOIN {{links}} l ON c.run = l.run)
+SELECT place, max(IF(run IS NULL, folded, NULL)) AS folded, array_sort(collect_list(struct(step, siblings))).siblings AS siblings
 FROM climb GROUP BY place"""
 
 
@@ -66,13 +72,13 @@ def placed(rows: DataFrame, *order: str) -> DataFrame:
 
 
 def build(nodes: DataFrame, most: int, level: int) -> tuple[list[DataFrame], DataFrame]:
-    """Join runs of nodes level by level; return the links of each level and each tree's last node.
+    """Join runs of nodes level by level; return the runs of each level and each tree's last node.
 
     ``nodes`` has node, tree (the place of its first leaf), n (its number in
     the tree), size (nodes of the tree) and digest; no tree has more than
     ``most`` nodes.
     """
-    links, last = [], [nodes.where("size = 1")]
+    levels, last = [], [nodes.where("size = 1")]
     while most > 1:
         level += 1
         runs = nodes.where("size > 1").groupBy("tree", F.floor(F.col("n") / RUN).alias("up")).agg(
@@ -81,20 +87,32 @@ def build(nodes: DataFrame, most: int, level: int) -> tuple[list[DataFrame], Dat
         parent = F.lit(level * _LEVEL) + F.col("run")[0]["node"] % _LEVEL
         runs = materialise(runs.withColumn("parent", parent), "runs")
         digests = F.col("run.digest")
-        children = runs.select("parent", digests.alias("all"), F.posexplode("run").alias("k", "child"))
-
-        def joined(part: Column) -> Column:
-            return F.aggregate(part, F.lit(b""), lambda a, b: F.concat(a, b))
-
-        links.append(children.select(
-            F.col("child.node").alias("node"), "parent",
-            joined(F.slice("all", F.lit(1), F.col("k"))).alias("before"),
-            joined(F.slice("all", F.col("k") + 2, F.lit(RUN))).alias("after")))
+        joined = F.aggregate(digests, F.lit(b""), lambda a, b: F.concat(a, b))
+        levels.append(runs.select(F.col("parent").alias("run"), F.col("run.node").alias("nodes"), joined.alias("digests")))
         nodes = runs.select(F.col("parent").alias("node"), "tree", F.col("up").alias("n"),
                             F.ceil(F.col("size") / RUN).alias("size"), digest_of(digests).alias("digest"))
         last.append(nodes.where("size = 1"))
         most = -(-most // RUN)
-    return links, reduce(DataFrame.unionByName, last)
+    return levels, reduce(DataFrame.unionByName, last)
+
+
+def linked(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Where each node is, as ``node``, ``run`` and ``k`` (from 0), and the links that a climb follows.
+
+    ``runs`` has run (the name of the parent), nodes and digests. A link has
+    the digests of a run and, where there is one, of the run ``above``, in
+    which its parent is number ``above_k``; the climb goes on in the run
+    ``next`` to that, at ``next_k``. Leaves are in runs of level 1, so only
+    every second level of a source's tree is ever asked for.
+    """
+    places = runs.select("run", F.posexplode("nodes").alias("k", "node"))
+    parents = places.where(F.col("node") >= _LEVEL)
+    up = materialise(runs.select("run", "digests").join(
+        parents.select(F.col("node").alias("run"), F.col("run").alias("up"), F.col("k").alias("up_k")), "run", "left"), "up")
+    level = F.shiftright("run", 56)
+    above = up.select(F.col("run").alias("up"), F.col("digests").alias("above"), F.col("up").alias("next"), F.col("up_k").alias("next_k"))
+    links = up.where((level % 2 == 1) | (level > _TOP)).join(above, "up", "left")
+    return places, links.select("run", "digests", "above", F.col("up_k").alias("above_k"), "next", "next_k")
 
 
 @contextmanager
@@ -135,18 +153,20 @@ def manifest(docs: DataFrame, tampered: Column) -> DataFrame:
     leaves = materialise(leaves, "leaves")
     most = trees.agg(F.max("size")).first()[0] or 0
     nodes = leaves.select(F.col("place").alias("node"), "tree", (F.col("place") - F.col("tree")).alias("n"), "size", "digest")
-    links, subroots = build(nodes, most, 0)
+    levels, subroots = build(nodes, most, 0)
     subroots = materialise(subroots.select("node", "tree", "digest"), "subroots")
     count = subroots.count()
     above = placed(subroots, "tree").select(
         "node", F.lit(0).cast("long").alias("tree"), F.col("place").alias("n"), F.lit(count).alias("size"), "digest")
     more, root = build(above, count, _TOP)
-    links = [*links, *more] or [spark.createDataFrame([], "node long, parent long, before binary, after binary")]
-    links = materialise(reduce(DataFrame.unionByName, links), "links")
+    levels = [*levels, *more] or [spark.createDataFrame([], "run long, nodes array<long>, digests binary")]
+    places, links = linked(materialise(reduce(DataFrame.unionByName, levels), "levels"))
+    links = materialise(links, "links")
+    starts = leaves.select("place", "given").join(places.withColumnRenamed("node", "place"), "place", "left")
+    starts = materialise(starts.select("place", "run", "k", "given"), "starts")
     top = root.first()
     with unlimited_recursion(spark):
-        climbed = spark.sql(_CLIMB, leaves=leaves.select("place", "given"), links=broadcast_if_few(links),
-                            root=top["node"] if top else 0)
+        climbed = spark.sql(_CLIMB, leaves=starts, links=links)
         climbed = materialise(climbed.select("place", "folded", digest_of(F.col("siblings")).alias("proof")), "climbed")
     found = leaves.join(climbed, "place").join(
         broadcast_if_few(subroots.select("tree", F.col("digest").alias("subroot"))), "tree").withColumn(
