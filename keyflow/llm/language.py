@@ -198,7 +198,11 @@ def train(docs: DataFrame) -> Model | None:
     labelled = docs.where("lang is not null and text is not null").where(~held_out()).select(
         "lang", F.col("text").substr(start.cast("int"), F.lit(STRETCH)).alias("stretch"), F.xxhash64("doc_id").alias("draw")
     )
-    drawn = labelled.withColumn("n", F.expr("row_number() over (partition by lang order by draw)")).where(F.col("n") <= SAMPLE)
+    # A language may have any number of documents: about twice the sample are drawn by their hashes, and only those ranked.
+    sizes = docs.where("lang is not null").where(~held_out()).groupBy("lang").agg(F.count("*").alias("size"))
+    place = F.col("draw").cast("double") / 2.0**64 + 0.5
+    few = labelled.join(F.broadcast(sizes), "lang").where(place * F.col("size") <= 2 * SAMPLE)
+    drawn = few.withColumn("n", F.expr("row_number() over (partition by lang order by draw)")).where(F.col("n") <= SAMPLE)
     rows = [(r["stretch"], r["lang"]) for r in drawn.select("stretch", "lang").collect()]
     return fit(rows) if rows else None
 
