@@ -22,7 +22,8 @@ from keyflow.llm.encoder import encoder
 from keyflow.llm.tables import broadcast_if_few, materialise
 from keyflow.llm.words import few_rows, slices, text_bytes
 
-_PIECES = "doc_id long, piece int, start long, length long, ids array<int>, task int, nth long"
+# The ids of a piece are kept as bytes until it has its place: Spark copies those at once, and lists number by number.
+_PIECES = "doc_id long, piece int, start long, length long, ids binary, task int, nth long"
 
 
 def best_two_fit(counts: dict[int, int], room: int) -> list[tuple[int, list[int]]]:
@@ -78,16 +79,32 @@ def numbered(length: np.ndarray, seen: np.ndarray) -> np.ndarray:
     return out
 
 
+def packed_ids(ids: np.ndarray, lengths: np.ndarray, width: int) -> pa.Array:
+    """Runs of ids as little-endian unsigned integers of ``width`` bytes, one binary value for each of ``lengths``."""
+    bounds = np.append(0, np.cumsum(lengths) * width).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(bounds), pa.py_buffer(ids.astype(f"<u{width}"))])
+
+
+def listed_ids(packed: pa.Array, lengths: np.ndarray) -> pa.Array:
+    """The lists of ids that :func:`packed_ids` made binary."""
+    ends = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset : packed.offset + len(packed) + 1]
+    bounds = np.append(0, np.cumsum(lengths)).astype(np.int32)
+    width = int(ends[-1] - ends[0]) // max(int(bounds[-1]), 1) or 4
+    ids = np.frombuffer(packed.buffers()[2] or b"", f"<u{width}", int(bounds[-1]), int(ends[0]))
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids.astype(np.int32)))
+
+
 def _encoded(path: str, room: int, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         seen = np.zeros(room + 1, np.int64)
+        width = 2 if max(end, *encoder(path).tokenizer.get_vocab().values()) < 1 << 16 else 4
         for batch in few_rows(batches):
             data, offsets = text_bytes(batch.column("text"))
             for a, b in slices(offsets):
                 ids, counts = encoder(path).encode_bytes(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
                 # The pieces in order are the ids of all documents in order.
-                ids = np.insert(ids, np.cumsum(counts), end).astype(np.int32)
+                ids = np.insert(ids, np.cumsum(counts), end)
                 sizes = counts + 1
                 pieces = -(-sizes // room)
                 doc = np.repeat(np.arange(b - a), pieces)
@@ -97,10 +114,9 @@ def _encoded(path: str, room: int, end: int):
                 length = np.where(piece == 0, first[doc], room)
                 start = np.where(piece == 0, 0, first[doc] + (piece - 1) * room)
                 nth = numbered(length, seen)
-                bounds = pa.array(np.append(0, np.cumsum(length)).astype(np.int32))
                 columns = [
                     batch.column("doc_id")[a:b].take(pa.array(doc)), pa.array(piece, pa.int32()), pa.array(start),
-                    pa.array(length), pa.ListArray.from_arrays(bounds, pa.array(ids)),
+                    pa.array(length), packed_ids(ids, length, width),
                     pa.array(np.full(len(doc), task), pa.int32()), pa.array(nth),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "start", "length", "ids", "task", "nth"])
@@ -153,8 +169,9 @@ def packed_documents(docs: DataFrame, tokenizer: str, room: int = 1024, end: int
                     sequence[own] = at[run] + number[own] - first[run]
                     offset[own] = to[run]
             kept = [c for c in batch.schema.names if c != "number"]
+            found = [listed_ids(batch.column(c), length) if c == "ids" else batch.column(c) for c in kept]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array(sequence), pa.array(offset)], names=[*kept, "sequence_id", "offset"]
+                [*found, pa.array(sequence), pa.array(offset)], names=[*kept, "sequence_id", "offset"]
             )
 
     # At most ``room`` rows for each task: while they are few enough, the ids are not shuffled.

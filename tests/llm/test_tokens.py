@@ -13,7 +13,7 @@ from conftest_rows import ROWS, rows_of
 from keyflow.llm import jobs
 from keyflow.llm.chunked_encoding import ChunkEncoder, encoding_digests
 from keyflow.llm.encoder import Encoder, tokenizer_path
-from keyflow.llm.packing import best_two_fit, packed_documents
+from keyflow.llm.packing import best_two_fit, listed_ids, packed_documents, packed_ids
 from keyflow.llm.token_files import pack, read_token_files, unpack, write_token_files
 from keyflow.llm.words import text_bytes
 
@@ -122,6 +122,16 @@ def test_packing(docs, no_docs):
     assert packed_documents(no_docs, path).isEmpty()
 
 
+def test_ids_of_pieces_take_two_bytes_or_four():
+    lengths = np.array([3, 1, 2])
+    for width, top in ((2, 65_535), (4, 70_000)):
+        packed = packed_ids(np.array([5, top, 7, 2, 9, 2], np.uint32), lengths, width)
+        assert [len(x) for x in packed.to_pylist()] == (lengths * width).tolist()
+        assert listed_ids(packed, lengths).to_pylist() == [[5, top, 7], [2], [9, 2]]
+        assert listed_ids(packed[1:], lengths[1:]).to_pylist() == [[2], [9, 2]]
+    assert listed_ids(packed[:0], lengths[:0]).to_pylist() == []
+
+
 def test_digests_of_packed_ids(spark, sf0001):
     texts = {r.doc_id: r.text for r in spark.read.parquet(os.path.join(sf0001, "documents.parquet")).collect()}
     rows = [r for r in jobs.pack_documents(spark, sf0001).collect() if r.doc_id in list(texts)[:20]]
